@@ -205,6 +205,19 @@ def split_fields(record: Column, empty_as_null: bool = True) -> Column:
     return F.transform(parts, unquote)
 
 
+def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Spread files over the cluster's cores when the input has fewer partitions.
+
+    Each row is a whole file and parsing it is the heavy step.  A landing table
+    stored as few row groups would otherwise be parsed by few tasks; a large
+    table already has many partitions and is left as it is (no shuffle).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_id")
+    return files
+
+
 def parse(spark: SparkSession, files: DataFrame, encoding: str | None = None,
           delimiter: str | None = None) -> DataFrame:
     """Admitted files with their dialect and records.
@@ -214,7 +227,7 @@ def parse(spark: SparkSession, files: DataFrame, encoding: str | None = None,
     overrides detection.
     """
     with replacing_decoder(spark):
-        base = admitted(files)
+        base = spread_files(spark, admitted(files))
         enc, bom = detect_encoding(F.col("content"))
         step = base.select("file_id", "content", enc.alias("encoding"), bom.alias("has_bom"))
         if encoding is not None:

@@ -169,3 +169,8 @@ def sample_quarantine_review(spark: SparkSession, tables_dir: str,
     """Bernoulli sample of strict-quarantined lines with their reasons, for review."""
     tagged = V.tag(_lines(spark, tables_dir), R.sales_strict_rules())
     return tagged.where(F.size(V.FAILED) > 0).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def strict_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of each of the six strict rules, in declared order."""
+    return V.report(_lines(spark, tables_dir), R.sales_strict_rules())

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.functions import rules as R
 from rowgate.functions.text import clean_text
 from rowgate.functions.values import point_parts, sale_day, sale_day_status
 from rowgate.operators import batches as B
 from rowgate.operators import duplicates as D
 from rowgate.operators import profile as P
 from rowgate.operators import registry as G
+from rowgate.operators import validate as V
 from rowgate.schema import FEED_NAMES
 from rowgate.sources.tables import read_table
 
@@ -135,3 +137,46 @@ def normalize_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _t(spark, tables_dir, "invoice_lines")
     return df.select(*[clean_text(F.col(c), c in UPPER_COLUMNS).alias(c) if c in TEXT_COLUMNS
                        else F.col(c) for c in df.columns])
+
+
+
+def registry_repair_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per strict rule: violations before and after filling locations from the registry.
+
+    lines_rescued counts the lines that are strict-bad as delivered but break
+    no rule once the registry fills their location: the part of the
+    quarantine a registry repair would empty.
+    """
+    rules = R.sales_strict_rules()
+    lines = _t(spark, tables_dir, "invoice_lines")
+    before = V.tag(lines, rules, "__before")
+    filled = G.store_location_fill(before, _t(spark, tables_dir, "stores")).drop("location_source")
+    after = V.tag(filled, rules, "__after")
+    aggs = []
+    for i, r in enumerate(rules, start=1):
+        aggs.append(F.count_if(F.array_contains("__before", r.name)).alias(f"__b{i}"))
+        aggs.append(F.count_if(F.array_contains("__after", r.name)).alias(f"__a{i}"))
+    aggs.append(F.count_if((F.size("__before") > 0) & (F.size("__after") == 0)).alias("__rescued"))
+    one = after.agg(*aggs)
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(i).cast("int").alias("ordinal"), F.lit(r.name).alias("rule"),
+                 F.col(f"__b{i}").cast("bigint").alias("violations_before"),
+                 F.col(f"__a{i}").cast("bigint").alias("violations_after"),
+                 F.col("__rescued").cast("bigint").alias("lines_rescued"))
+        for i, r in enumerate(rules, start=1)])))
+
+
+def bad_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source system of the landing batches: batches, lines, strict-bad lines and share.
+
+    Lines are reduced per batch before they meet the batch table.
+    """
+    tagged = V.tag(_t(spark, tables_dir, "invoice_lines"), R.sales_strict_rules())
+    per_batch = tagged.groupBy("batch_id").agg(F.count(F.lit(1)).alias("__n"),
+                                               F.count_if(F.size(V.FAILED) > 0).alias("__bad"))
+    src = _t(spark, tables_dir, "load_batches").select("batch_id", "source_system")
+    j = per_batch.join(src, "batch_id", "left")
+    out = j.groupBy("source_system").agg(F.count(F.lit(1)).cast("bigint").alias("batches"),
+                                         F.sum("__n").cast("bigint").alias("lines"),
+                                         F.sum("__bad").cast("bigint").alias("bad_lines"))
+    return out.select("*", (F.col("bad_lines") / F.col("lines")).alias("bad_share"))

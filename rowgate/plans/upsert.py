@@ -28,6 +28,7 @@ from rowgate.functions import rules as R
 from rowgate.operators import validate as V
 from rowgate.operators.batches import committed
 from rowgate.operators.duplicates import latest_per_key
+from rowgate.session import shared_dir
 from rowgate.sources.parquet_sink import write_parquet, write_partitions
 
 log = logging.getLogger(__name__)
@@ -77,14 +78,15 @@ def published(spark: SparkSession, state_dir: str, run: int | None = None) -> Da
 def apply_run(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_dir: str,
               max_batches: int | None = None) -> int:
     """Apply up to ``max_batches`` pending batches; return how many were applied."""
+    shared_dir(spark)
     todo = pending_batches(spark, batches, state_dir).orderBy("batch_id")
     if max_batches:
         todo = todo.limit(max_batches)
-    ids = [r[0] for r in todo.collect()]
-    if not ids:
+    chosen = todo.checkpoint()
+    n = chosen.count()
+    if n == 0:
         return 0
     run = last_run(spark, state_dir) + 1
-    chosen = spark.createDataFrame([(i,) for i in ids], "batch_id bigint")
     rows = lines.join(chosen, "batch_id", "left_semi").select(*lines.columns)
     split = V.split_strict(rows, R.sales_row_tests())
     write_partitions(split.bad, os.path.join(state_dir, "quarantine"), ["batch_id"])
@@ -94,8 +96,8 @@ def apply_run(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_d
     write_parquet(merged, os.path.join(state_dir, "published", f"v={run}"))
     # The ledger folder of this run is the commit point; it is written last.
     chosen.write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"run={run}"))
-    log.info("run %d applied %d batches", run, len(ids))
-    return len(ids)
+    log.info("run %d applied %d batches", run, n)
+    return n
 
 
 def apply_all(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_dir: str,

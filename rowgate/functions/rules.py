@@ -53,11 +53,6 @@ def not_null(col: str, name: str | None = None) -> Rule:
     return Rule(name or f"not_null_{col}", _safe(c.isNull()), c.isNotNull())
 
 
-def is_null_key(col: str, name: str | None = None) -> Rule:
-    """Alias of :func:`not_null` for key columns, kept apart for naming."""
-    return not_null(col, name or f"not_null_{col}")
-
-
 def unique(*cols: str, name: str | None = None) -> Rule:
     """Violated by every row whose non-null key occurs on more than one row.
 

@@ -70,8 +70,8 @@ def number_present(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-# A POINT literal: keyword in any case, optional spaces, two decimal numbers.
-POINT_TEXT = r"(?i)^POINT *\( *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) +([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) *\)\z"
+# A POINT literal: keyword in any case, optional spaces, then "(lon lat)" with no other spaces.
+POINT_TEXT = r"(?i)^POINT *\(([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) +([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)\z"
 
 
 def point_parts(text: Column) -> tuple[Column, Column]:

@@ -9,7 +9,6 @@ elsewhere.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession

@@ -40,7 +40,7 @@ def test_admission_order(spark):
     assert got == ["missing", "empty", "empty", "unsupported", "admitted", "admitted"]
 
 
-def test_encoding_and_delimiter_match_reference_reader(spark, tables):
+def test_encoding_and_delimiter_match_plain_reader(spark, tables):
     ok = [(f, bytes(c)) for f, p, c in _stored(tables) if B.status(c, p) == "admitted"]
     enc = sorted(tuple(r) for r in J.file_detect_encoding(spark, tables).collect())
     assert enc == sorted((f,) + B.encoding(c) for f, c in ok)
@@ -51,7 +51,7 @@ def test_encoding_and_delimiter_match_reference_reader(spark, tables):
 @pytest.mark.parametrize("name,enc,sep", [("csv_scan", "UTF-8", ","),
                                           ("csv_scan_encoding", "ISO-8859-1", ","),
                                           ("csv_scan_delimiter", "UTF-8", ";")])
-def test_fixed_dialect_scans_match_reference_reader(spark, tables, name, enc, sep):
+def test_fixed_dialect_scans_match_plain_reader(spark, tables, name, enc, sep):
     ok = [(f, bytes(c)) for f, p, c in _stored(tables) if B.status(c, p) == "admitted"]
     want = [(f, rn, fn, v) for f, c in ok for rn, rec in enumerate(B.parse_file(c, enc, sep))
             for fn, v in enumerate(rec, start=1)]
@@ -59,7 +59,7 @@ def test_fixed_dialect_scans_match_reference_reader(spark, tables, name, enc, se
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_load_auto_matches_reference_reader(spark, tables):
+def test_load_auto_matches_plain_reader(spark, tables):
     ok = [(f, bytes(c)) for f, p, c in _stored(tables) if B.status(c, p) == "admitted"]
     want = [r for f, c in ok for r in B.load_auto_rows(f, c)]
     got = [tuple(r) for r in J.csv_load_auto(spark, tables).collect()]
@@ -86,7 +86,7 @@ def test_ragged_and_manifest_counts(spark, tables):
             assert man[f]["encoding"] is None and man[f]["records"] is None
 
 
-def test_header_drift_matches_reference_reader(spark, tables):
+def test_header_drift_matches_plain_reader(spark, tables):
     stored = _stored(tables)
     got = {r["file_id"]: r for r in J.header_drift_report(spark, tables).collect()}
     for f, p, c in stored:
@@ -129,7 +129,7 @@ def _infer(values):
     return "string"
 
 
-def test_inferred_types_match_reference_rules(spark, tables):
+def test_inferred_types_match_plain_rules(spark, tables):
     stored = _stored(tables)
     want = []
     for f, p, c in stored:
@@ -144,7 +144,7 @@ def test_inferred_types_match_reference_rules(spark, tables):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_uncastable_values_match_reference_rules(spark, tables):
+def test_uncastable_values_match_plain_rules(spark, tables):
     import re
     typed = [(n, t) for n, t in LR.TYPED_FEED]
     stored = _stored(tables)

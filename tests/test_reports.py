@@ -46,3 +46,17 @@ def test_published_table_is_listed_and_described(spark, sf0001):
     assert all(r["column_name"] == r["source_column"] for r in desc)
     back = publish.jdbc_read_back(spark, sf0001).first()
     assert back["read_rows"] == back["expected_rows"] and back["missing_rows"] == back["extra_rows"] == 0
+
+
+def test_point_parsing_edge_cases(spark):
+    from pyspark.sql import functions as F
+
+    from rowgate.functions.values import point_parts
+
+    # Made-up location texts.
+    rows = [("POINT (-91.5 41.25)", -91.5, 41.25), ("  point(1 2)  ", 1.0, 2.0), ("POINT ( 1 2)", None, None),
+            ("POINT (1,2)", None, None), ("POINT (1 2) x", None, None), ("POINT (.5 -3.)", 0.5, -3.0)]
+    df = spark.createDataFrame([(r[0],) for r in rows], "t string")
+    lon, lat = point_parts(F.col("t"))
+    got = [(r[0], r[1]) for r in df.select(lon, lat).collect()]
+    assert got == [(r[1], r[2]) for r in rows]

@@ -1,7 +1,7 @@
 """Column profiles: exact and sketch-based distinct counts, nulls, quantiles.
 
-Exact distinct counts unpivot every column into (position, value) pairs and
-aggregate them, so each column's distinct values are counted by a partial
+Exact distinct counts unpivot every column into (position, typed value)
+pairs and aggregate them, so each column's distinct values are counted by a partial
 aggregate plus one shuffle of distinct pairs; no multi-distinct ``Expand``
 copies the table per column.  The approximate variants keep one HyperLogLog
 sketch per column and shuffle only sketches.
@@ -24,6 +24,32 @@ def _canonical_text(field: T.StructField) -> Column:
     return c.cast("string")
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+
+
+def _typed_slot(field: T.StructField, position: int) -> Column:
+    """(p, s, l, d, t, nn): the value in a slot of its own kind, no text formatting.
+
+    Grouping on the struct treats NaN as one value and 0.0 and -0.0 as one.
+    """
+    c = F.col(field.name)
+    dt = field.dataType
+    none = {"s": F.lit(None).cast("string"), "l": F.lit(None).cast("bigint"),
+            "d": F.lit(None).cast("double"), "t": F.lit(None).cast("timestamp")}
+    if isinstance(dt, T.StringType):
+        none["s"] = c
+    elif isinstance(dt, _INTEGRAL):
+        none["l"] = c.cast("bigint")
+    elif isinstance(dt, NUMERIC):
+        none["d"] = c.cast("double")
+    elif isinstance(dt, T.TimestampType):
+        none["t"] = c
+    else:
+        none["s"] = c.cast("string")
+    return F.struct(F.lit(position).alias("p"), *[v.alias(k) for k, v in none.items()],
+                    c.isNotNull().alias("nn"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: position, column_name, non_null, nulls, distinct_values, blank_strings."""
     fields = df.schema.fields
@@ -41,9 +67,8 @@ def column_profile(df: DataFrame) -> DataFrame:
                  (F.col("__rows") - F.col(f"__nn{i}")).cast("bigint").alias("nulls"),
                  F.col(f"__bl{i}").cast("bigint").alias("blank_strings"))
         for i, f in enumerate(fields)])))
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("p"), _canonical_text(f).alias("v"))
-        for i, f in enumerate(fields)])).alias("e")).select("e.p", "e.v").where(F.col("v").isNotNull())
+    pairs = (df.select(F.explode(F.array(*[_typed_slot(f, i + 1) for i, f in enumerate(fields)]))
+                       .alias("e")).select("e.*").where("nn").drop("nn"))
     distinct = pairs.distinct().groupBy("p").agg(F.count(F.lit(1)).alias("distinct_values"))
     out = basic.join(distinct, basic.position == distinct.p, "left")
     return out.select(F.col("position").cast("int"), "column_name", "non_null", "nulls",

@@ -84,9 +84,17 @@ def _classic_publish(spark, tables_dir):
     return run, target
 
 
+def _kept(spark, df: DataFrame, target: J.JdbcTarget) -> DataFrame:
+    """Materialise ``df`` in the shared folder, then drop the job's embedded database."""
+    out = df.checkpoint()
+    J.drop_embedded(spark, target)
+    return out
+
+
 def validate_quarantine_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classic run end to end; returns the published good rows."""
-    run, _ = _classic_publish(spark, tables_dir)
+    run, target = _classic_publish(spark, tables_dir)
+    J.drop_embedded(spark, target)
     return run.good
 
 
@@ -97,13 +105,13 @@ def jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     J.write_table(spark, stale, target)
     run = classic.validate_quarantine_publish(spark, _lines(spark, tables_dir),
                                               new_work_dir(spark, "quarantine"), target)
-    return J.read_table(spark, target).select(*run.good.columns)
+    return _kept(spark, J.read_table(spark, target).select(*run.good.columns), target)
 
 
 def jdbc_list_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables of the target schema after the classic publish."""
     _, target = _classic_publish(spark, tables_dir)
-    return J.list_tables(spark, target)
+    return _kept(spark, J.list_tables(spark, target), target)
 
 
 def jdbc_describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +121,9 @@ def jdbc_describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(run.good.schema.fields, 1)],
         "position int, source_column string, source_type string")
     db = J.describe_table(spark, target)
-    return src.join(db, "position", "full").select(
+    out = src.join(db, "position", "full").select(
         "position", "source_column", "source_type", "column_name", "db_type").orderBy("position")
+    return _kept(spark, out, target)
 
 
 def jdbc_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,16 +136,20 @@ def jdbc_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = expected.exceptAll(back).agg(F.count(F.lit(1)).alias("missing_rows"))
     extra = back.exceptAll(expected).agg(F.count(F.lit(1)).alias("extra_rows"))
     one = F.lit(True)
-    return (e.join(r, how="inner", on=one).join(missing, how="inner", on=one)
-            .join(extra, how="inner", on=one)
-            .select(*[F.col(c).cast("bigint") for c in
-                      ["expected_rows", "read_rows", "missing_rows", "extra_rows"]]))
+    out = (e.join(r, how="inner", on=one).join(missing, how="inner", on=one)
+           .join(extra, how="inner", on=one)
+           .select(*[F.col(c).cast("bigint") for c in
+                     ["expected_rows", "read_rows", "missing_rows", "extra_rows"]]))
+    return _kept(spark, out, target)
 
 
 def _landing_run(spark, tables_dir):
     files = read_table(spark, tables_dir, "landing_files")
-    return landing_run.landing_to_published(spark, files, new_work_dir(spark, "landing_quarantine"),
-                                            _derby("LANDED_LINES"))
+    target = _derby("LANDED_LINES")
+    run = landing_run.landing_to_published(spark, files, new_work_dir(spark, "landing_quarantine"),
+                                           target)
+    J.drop_embedded(spark, target)
+    return run
 
 
 def landing_to_published(spark: SparkSession, tables_dir: str) -> DataFrame:

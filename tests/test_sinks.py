@@ -115,3 +115,19 @@ def test_classic_run_publishes_and_quarantines(spark, workdir, sf0001):
     run = classic.validate_quarantine_publish(spark, lines, q, t)
     assert run.quarantined == spark.read.parquet(q).count() == run.bad.count()
     assert run.published == J.read_table(spark, t).count() == run.good.count()
+
+
+def test_strict_publish_accounts_for_every_row_and_refuses_empty(spark, workdir, sf0001):
+    from rowgate.plans import strict
+
+    lines = read_table(spark, sf0001, "invoice_lines")
+    t = _derby("STRICT")
+    run = strict.publish_strict(spark, lines, os.path.join(workdir, "q"), t)
+    assert run.input_rows == lines.count() == run.published + run.quarantined
+    assert J.read_table(spark, t).count() == run.published
+    # Only rows without a location: nothing is good, so the table must stay as it is.
+    bad_only = lines.where(F.col("store_location").isNull())
+    with pytest.raises(ValueError):
+        strict.publish_strict(spark, bad_only, os.path.join(workdir, "q2"), t)
+    assert J.read_table(spark, t).count() == run.published
+    assert not os.path.exists(os.path.join(workdir, "q2"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rowgate.schema import FEED_NAMES
 
 HEAD_BYTES = 10_000
-RECORD_MARK = "\ue000"  # private-use characters, never in feed text
+RECORD_MARK = "\ue000"  # private-use characters, assumed absent from feed text
 FIELD_MARK = "\ue001"
 # Candidate delimiters in tie-breaking order: comma, semicolon, tab, pipe.
 DELIMITERS = [",", ";", "\t", "|"]
@@ -199,10 +199,10 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column, empty_as_null: bool = True) -> Column:
     """Array of a record's field values (unquoted); empty values null by default."""
-    parts = F.split(record, FIELD_MARK, -1)
+    values = F.transform(F.split(record, FIELD_MARK, -1), unquote)
     if empty_as_null:
-        return F.transform(parts, lambda f: F.when(unquote(f) != F.lit(""), unquote(f)))
-    return F.transform(parts, unquote)
+        return F.transform(values, lambda v: F.when(v != F.lit(""), v))
+    return values
 
 
 def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:

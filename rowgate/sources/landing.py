@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.schema import FEED_NAMES
+from rowgate.session import spread
 
 HEAD_BYTES = 10_000
 RECORD_MARK = "\ue000"  # private-use characters, assumed absent from feed text
@@ -206,16 +207,12 @@ def split_fields(record: Column, empty_as_null: bool = True) -> Column:
 
 
 def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Spread files over the cluster's cores when the input has fewer partitions.
+    """Spread files over the cores when the landing table has few partitions.
 
-    Each row is a whole file and parsing it is the heavy step.  A landing table
-    stored as few row groups would otherwise be parsed by few tasks; a large
-    table already has many partitions and is left as it is (no shuffle).
+    Each row is a whole file and parsing it is the heavy step; a large table
+    already has many partitions and is left as it is (no shuffle).
     """
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "file_id")
-    return files
+    return spread(spark, files, "file_id")
 
 
 def parse(spark: SparkSession, files: DataFrame, encoding: str | None = None,

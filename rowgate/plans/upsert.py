@@ -28,7 +28,7 @@ from rowgate.functions import rules as R
 from rowgate.operators import validate as V
 from rowgate.operators.batches import committed
 from rowgate.operators.duplicates import latest_per_key
-from rowgate.session import shared_dir
+from rowgate.session import path_exists, shared_dir
 from rowgate.sources.parquet_sink import write_parquet, write_partitions
 
 log = logging.getLogger(__name__)
@@ -37,16 +37,9 @@ KEY = "invoice_and_item_number"
 ORDER = ["loaded_at", "batch_id"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = os.path.join(state_dir, "ledger")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 

@@ -41,6 +41,13 @@ def spread(spark: SparkSession, df: DataFrame, *cols: str) -> DataFrame:
     return df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage the session reads from."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder path below the shared folder (not created)."""
     return os.path.join(shared_dir(spark), "rowgate", purpose, uuid.uuid4().hex)

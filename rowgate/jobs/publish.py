@@ -130,7 +130,8 @@ def jdbc_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the published table with the rows meant to be written, as bags."""
     run, target = _classic_publish(spark, tables_dir)
     expected = J._nan_to_null(run.good)
-    back = J.read_table(spark, target).select(*run.good.columns)
+    back = J.read_table(spark, target, partition_column="batch_id",
+                        num_partitions=spark.sparkContext.defaultParallelism).select(*run.good.columns)
     e = expected.agg(F.count(F.lit(1)).alias("expected_rows"))
     r = back.agg(F.count(F.lit(1)).alias("read_rows"))
     missing = expected.exceptAll(back).agg(F.count(F.lit(1)).alias("missing_rows"))

@@ -131,3 +131,13 @@ def test_strict_publish_accounts_for_every_row_and_refuses_empty(spark, workdir,
         strict.publish_strict(spark, bad_only, os.path.join(workdir, "q2"), t)
     assert J.read_table(spark, t).count() == run.published
     assert not os.path.exists(os.path.join(workdir, "q2"))
+
+
+def test_partitioned_read_back_returns_every_row(spark, sf0001):
+    lines = read_table(spark, sf0001, "invoice_lines").select("invoice_and_item_number", "batch_id", "loaded_at")
+    t = _derby("PARTS")
+    J.write_table(spark, lines, t)
+    back = J.read_table(spark, t, partition_column="batch_id", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == lines.count()
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0

@@ -105,3 +105,12 @@ def test_planted_amount_anomaly_scores_high(spark, sf001):
     assert planted["anomalous"] and planted["score"] > 10
     share = scored.agg(F.avg(F.col("anomalous").cast("double"))).first()[0]
     assert share < 0.2
+
+
+def test_sample_rows_come_from_the_quarantine_population(spark, sf001):
+    from collections import Counter
+
+    population = Counter(repr(tuple(r)) for r in checks.strict_tag_failed_rules(spark, sf001)
+                         .where(F.size("failed_rules") > 0).collect())
+    sample = Counter(repr(tuple(r)) for r in checks.sample_quarantine_review(spark, sf001, seed=3).collect())
+    assert all(population[k] >= n for k, n in sample.items())

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontamination, sentencepiece_text, token_counts, token_files
+from rowgate.llm import decontamination, sentencepiece_text, token_counts, token_files, toxicity, url_filter
 from rowgate.session import new_work_dir
 from rowgate.sources.tables import read_table
 
@@ -47,3 +47,33 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+#: Which hosts and paths may be used: (host, path, verdict).
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every stored page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).drop("url")
+
+
+def held_out(doc_id: Column | str) -> Column:
+    """Rows whose labels are only for testing: a fifth, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """Fit on the documents whose labels may be learned from."""
+    labels = read_table(spark, tables_dir, "labels").where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out("doc_id"))
+    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    texts = docs.where(~held_out("doc_id")).join(labels, "doc_id", "left").select(F.col("doc_id").alias("id"), "text", "toxic")
+    return toxicity.train(texts, F.col("toxic") == 1, share)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether its label was held out from training."""
+    docs = _documents(spark, tables_dir)
+    scored = toxicity.scores(docs, toxicity_model(spark, docs, tables_dir), name="score")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

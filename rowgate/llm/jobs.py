@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontamination, sentencepiece_text, token_counts, token_files, toxicity, url_filter
+from rowgate.llm import decontamination, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
 from rowgate.session import new_work_dir
 from rowgate.sources.tables import read_table
 
@@ -77,3 +77,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     scored = toxicity.scores(docs, toxicity_model(spark, docs, tables_dir), name="score")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all stored vectors for every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))

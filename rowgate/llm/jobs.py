@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontamination, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
+from rowgate.llm import decontamination, jaccard_join, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
 from rowgate.session import new_work_dir
 from rowgate.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all stored vectors for every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near copies and number of similar documents for every document."""
+    return jaccard_join.near_copies(_documents(spark, tables_dir))

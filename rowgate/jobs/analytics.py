@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.text import compare_key
 from rowgate.operators import models as M
-from rowgate.operators.components import min_label_components
+from rowgate.operators.components import shared_key_components
 from rowgate.session import shared_dir
 from rowgate.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def store_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame
                          & F.col("city").isNotNull())
              .select("store_number", key.alias("address_key")))
     nodes = lines.where(F.col("store_number").isNotNull()).select("store_number")
-    comp = min_label_components(pairs, nodes, "store_number", "address_key")
+    comp = shared_key_components(pairs, nodes, "store_number", "address_key")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return comp.join(sizes, "component").select(
         "store_number", F.col("component").cast("int").alias("group_id"), "group_size")

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontamination, jaccard_join, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
+from rowgate.llm import decontamination, jaccard_join, personal_data, repeated_text, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
+from rowgate.llm.tagger import Tagger
 from rowgate.session import new_work_dir
 from rowgate.sources.tables import read_table
 
@@ -88,3 +89,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies and number of similar documents for every document."""
     return jaccard_join.near_copies(_documents(spark, tables_dir))
+
+
+def personal_data_tagger(docs: DataFrame) -> Tagger | None:
+    """A tagger trained on what patterns find in the texts themselves."""
+    return personal_data.train(personal_data.find(docs.select("text").where(F.col("text").rlike("[0-9@]")), None))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what patterns find, and all spans."""
+    docs = _documents(spark, tables_dir)
+    found = personal_data.find(docs, personal_data_tagger(docs))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(line("pattern_spans").cast("binary"), 256).alias("base_sha256"), line("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when passages of earlier documents are removed, and a digest of the rest."""
+    return repeated_text.without_repeats(_documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -33,14 +33,14 @@ from rowgate.session import new_work_dir
 LENGTH, RUN = 50, 24
 #: Bytes of text whose entries one part of the index is meant to hold.
 PART_BYTES = 32 << 20
-_FIELDS = {"part": "int", "ids": "binary", "texts": "binary", "key": "binary", "doc": "binary", "start": "binary", "more": "binary"}
+_FIELDS = {"part": "int", "ids": "binary", "texts": "binary", "count": "binary", "key": "binary", "near": "binary", "far": "binary", "more": "binary"}
 _SPANS = {"id": "long", "txt": "long", "settled": "boolean", "starts": "binary", "ends": "binary"}
 _ddl = lambda fields: ", ".join(f"{k} {v}" for k, v in fields.items())
 
 
 @dataclass
 class Table:
-    """Entries sorted by key: document id, text, where a stretch starts, and how many more strings follow its first."""
+    """Entries of an index: a key, its document and text, where a stretch starts, and how many more strings follow its first."""
 
     key: np.ndarray
     id: np.ndarray
@@ -49,41 +49,54 @@ class Table:
     more: np.ndarray
 
     def take(self, at: np.ndarray) -> Table:
-        return Table(self.key[at], self.id[at], self.txt[at], self.start[at], self.more[at])
+        return Table(*(x[at] for x in vars(self).values()))
+
+    def split(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the entries of each key's first document, by key, and of later documents."""
+        order = np.argsort(self.key)
+        key, own = self.key[order], self.id[order]
+        heads = np.flatnonzero(np.concatenate([np.ones(len(key[:1]), bool), key[1:] != key[:-1]]))
+        if len(heads) == len(key):
+            return order, order[:0]
+        later = own > np.repeat(np.minimum.reduceat(own, heads), np.diff(np.append(heads, len(key))))
+        return order[~later], order[later]
 
     def merged(self, other: Table | None) -> tuple[Table, Table]:
-        """One table that keeps only each key's first document, and the entries of later ones."""
+        """One sorted table that keeps each key's first document, and the entries of later ones."""
         both = self if other is None else Table(*(np.concatenate(x) for x in zip(vars(self).values(), vars(other).values(), strict=True)))
-        order = np.argsort(both.key, kind="stable")
-        key = both.key[order]
-        heads = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0) if len(key) else np.zeros(0, np.int64)
-        first = np.repeat(np.minimum.reduceat(both.id[order], heads), np.diff(np.append(heads, len(key)))) if len(key) else key
-        later = both.id[order] > first
-        return both.take(order[~later]), both.take(order[later])
-
-    def spans(self, settled: bool) -> Iterator[pa.RecordBatch]:
-        """For each text its merged byte ranges; ranges to be read again stay as they are."""
-        if not len(self.key):
-            return
-        order = np.lexsort((self.start, self.txt, self.id))
+        return tuple(both.take(at) for at in both.split())
+
+    def ranges(self, settled: bool) -> tuple[np.ndarray, ...]:
+        """Id, text, start and end of byte ranges, by text; settled ones are merged where they touch."""
+        place = T.mix(self.id.view(np.uint64) ^ self.txt.view(np.uint64)) >> np.uint64(32) << np.uint64(32) | self.start.astype(np.uint64)
+        order = np.argsort(place)
         i, x, start = self.id[order], self.txt[order], self.start[order].astype(np.int64)
         end = start + self.more[order] + (LENGTH if settled else 0)
-        new = np.concatenate([[True], (i[1:] != i[:-1]) | (x[1:] != x[:-1])])
-        if settled:
+        if settled and len(i):
+            new = np.concatenate([[True], (i[1:] != i[:-1]) | (x[1:] != x[:-1])])
             # With each text's positions moved behind those of the text before, one running maximum serves all.
             shift = (np.cumsum(new) - 1) * (int(end.max()) + 1)
             reach = np.maximum.accumulate(end + shift)
             lead = np.concatenate([[True], (start + shift)[1:] > reach[:-1]])
             last = np.append(np.flatnonzero(lead)[1:] - 1, len(lead) - 1)
-            start, end, i, x, new = start[lead], (reach - shift)[last], i[lead], x[lead], new[lead]
-        at = np.flatnonzero(new)
+            start, end, i, x = start[lead], (reach - shift)[last], i[lead], x[lead]
+        return i, x, start, end
+
+
+def _spans(i: np.ndarray, x: np.ndarray, start: np.ndarray, end: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+    """One row for each text."""
+    if len(i):
+        at = np.flatnonzero(np.concatenate([[True], (i[1:] != i[:-1]) | (x[1:] != x[:-1])]))
         size = np.diff(np.append(at, len(i)))
         yield pa.RecordBatch.from_arrays([pa.array(i[at]), pa.array(x[at]), pa.array(np.full(len(at), settled)), T.binaries(start.astype("<u4"), size), T.binaries(end.astype("<u4"), size)], names=list(_SPANS))
 
 
+_BYTE = T.mix(np.arange(1, 257, dtype=np.uint64))
+
+
 def _hashes(text: np.ndarray) -> dict[int, np.ndarray]:
     """Hash of the run of so many bytes from each position, built by doubling."""
-    out = {1: T.mix(text.astype(np.uint64) + np.uint64(1))}
+    out = {1: _BYTE[text]}
     join = lambda a, b, n: out[a][:len(out[a]) - b] * np.uint64(0x9E3779B97F4A7C15 + 2 * n) + out[b][a:]
     for n, a, b in ((2, 1, 1), (4, 2, 2), (8, 4, 4), (16, 8, 8), (24, 16, 8), (48, 24, 24), (50, 48, 2)):
         out[n] = join(a, b, n) if len(text) >= n else np.zeros(0, np.uint64)
@@ -109,29 +122,40 @@ def stretches(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return row[a], a - offsets[row[a]], b - a, T.mix(found[RUN][least[a]]), stretch
 
 
-def _packed(table: Table, part: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The table in parts; each names its texts once."""
-    texts, doc = np.unique(np.stack([table.id, table.txt]), axis=1, return_inverse=True) if len(table.key) else (np.zeros((2, 0), np.int64), None)
-    order = np.argsort(part, kind="stable")
-    cuts = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        at = order[a:b]
-        used, own = np.unique(doc[at], return_inverse=True)
-        values = [texts[0][used], texts[1][used], table.key[at], own.astype("<u2" if len(used) <= 1 << 16 else "<u4"), table.start[at].astype("<u4"), table.more[at].astype(np.uint8)]
-        yield pa.RecordBatch.from_arrays([pa.array([int(part[at[0]])], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], names=list(_FIELDS))
+def _packed(part: int, ids: np.ndarray, txt: np.ndarray, doc: np.ndarray, key: np.ndarray, start: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    """Entries in the order of the batch's documents, as small as they get: each document once with its
+    number of entries, starts as steps from the one before, in two halves of which one is mostly zero."""
+    lead = np.flatnonzero(np.concatenate([np.ones(len(doc[:1]), bool), doc[1:] != doc[:-1]]))
+    step = np.diff(start, prepend=0).astype("<i8")
+    step[lead] = start[lead]
+    values = [ids[doc[lead]], txt[doc[lead]], np.diff(np.append(lead, len(doc))).astype("<u4"), key, (step & 0xFFFF).astype("<u2"), (step >> 16).astype("<u2"), more.astype("<u1")]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], names=list(_FIELDS))
 
 
 def _unpacked(row: dict) -> Table:
-    ids, texts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["texts"], np.int64)
-    key = np.frombuffer(row["key"], np.uint64)
-    doc = np.frombuffer(row["doc"], f"<u{len(row['doc']) // max(len(key), 1) or 2}")
-    return Table(key, ids[doc], texts[doc], np.frombuffer(row["start"], "<u4"), np.frombuffer(row["more"], np.uint8))
-
-
-def _settled_at_once(later: Table) -> Iterator[pa.RecordBatch]:
-    """Repeats within a batch, sent along as entries that need no table (part -1 - n)."""
-    if len(later.key):
-        yield from _packed(later, -1 - (later.id % 1_024 + 1_024) % 1_024)
+    count = np.frombuffer(row["count"], "<u4")
+    step = np.frombuffer(row["near"], "<u2") + (np.frombuffer(row["far"], "<u2").astype(np.int64) << 16)
+    total, lead = np.cumsum(step), np.cumsum(count) - count
+    start = total - np.repeat(total[lead] - step[lead], count)
+    ids, texts = (np.repeat(np.frombuffer(row[k], np.int64), count) for k in ("ids", "texts"))
+    return Table(np.frombuffer(row["key"], np.uint64), ids, texts, start.astype(np.uint32), np.frombuffer(row["more"], "<u1"))
+
+
+def _parted(ids: np.ndarray, txt: np.ndarray, doc: np.ndarray, key: np.ndarray, start: np.ndarray, more: np.ndarray, part: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch's entries in parts. What repeats within the batch is settled here: its merged ranges are sent
+    along with part -1, so that a passage many documents share takes one entry a batch."""
+    table = Table(key, ids[doc], txt[doc], start, more)
+    own, later = table.split()
+    own.sort()
+    order = own[np.argsort(part[own].astype(np.uint16) if part.max(initial=0) < 1 << 16 else part[own], kind="stable")]
+    cuts = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        at = order[a:b]
+        yield _packed(int(part[at[0]]), ids, txt, doc[at], key[at], start[at], more[at])
+    if len(later):
+        values = table.take(later).ranges(True)
+        parts = [v.astype(k).tobytes() for v, k in zip(values, ("<i8", "<i8", "<u4", "<u4"), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([-1 - int(ids[0] % 1_024)], pa.int32()), *(pa.array([x], pa.binary()) for x in [*parts[:2], b"", b"", *parts[2:], b""])], names=list(_FIELDS))
 
 
 def _levels(batches: Iterator[pa.RecordBatch], again: bool) -> Iterator[pa.RecordBatch]:
@@ -142,27 +166,27 @@ def _levels(batches: Iterator[pa.RecordBatch], again: bool) -> Iterator[pa.Recor
         whole = None
         while levels:
             whole, later = levels.pop().merged(whole)
-            yield from later.spans(True)
+            yield from _spans(*later.ranges(True), True)
         if again and whole is not None and len(whole.key):
             start = whole.key >> np.uint64(36)
             lead = np.flatnonzero(np.diff(start, prepend=~start[:1]))
             size = np.diff(np.append(lead, len(start)))
             several = np.repeat(np.maximum.reduceat(whole.key, lead) != np.minimum.reduceat(whole.key, lead), size)
-            yield from whole.take(np.flatnonzero(several)).spans(False)
+            yield from _spans(*whole.take(np.flatnonzero(several)).ranges(False), False)
 
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1).to_pylist()[0]
-            table = _unpacked(row)
             if row["part"] < 0:
-                yield from table.spans(True)
+                yield from _spans(*(np.frombuffer(row[k], kind) for k, kind in (("ids", "<i8"), ("texts", "<i8"), ("near", "<u4"), ("far", "<u4"))), True)
                 continue
+            table = _unpacked(row)
             if row["part"] != part:
                 yield from finish()
                 part = row["part"]
             while levels and len(levels[-1].key) <= 2 * len(table.key):
                 table, later = table.merged(levels.pop())
-                yield from later.spans(True)
+                yield from _spans(*later.ranges(True), True)
             levels.append(table)
     yield from finish()
 
@@ -193,33 +217,28 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
         for batch in batches:
             data, offsets = T.text_bytes(batch.column("text"))
             ids, txt = batch.column("id").to_numpy(), batch.column("txt").to_numpy()
-            found = []
-            for a, b in T.chunks(offsets):
-                row, start, more, run, stretch = stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                # 28 bits of the key tell the chosen run within a part, 36 the stretch.
-                found.append(Table((run >> np.uint64(36) << np.uint64(36)) | stretch >> np.uint64(28), ids[a + row], txt[a + row], start, more))
-                found[-1].part = (run % np.uint64(parts)).astype(np.int64)
-            part = np.concatenate([t.part for t in found])
-            table = Table(*(np.concatenate([getattr(t, k) for t in found]) for k in ("key", "id", "txt", "start", "more")))
-            for p in range(parts) if parts <= 64 else np.unique(part).tolist():
-                own, later = table.take(np.flatnonzero(part == p)).merged(None)
-                yield from _packed(own, np.full(len(own.key), p))
-                yield from _settled_at_once(later)
+            parted = [[np.zeros(0, k)] for k in (np.int64, np.int64, np.int64, np.uint64, np.uint64)]
+            for a, b in T.chunks(offsets, 1 << 18):
+                row, *rest = stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                for to, x in zip(parted, [a + row, *rest], strict=True):
+                    to.append(x)
+            doc, start, more, run, stretch = map(np.concatenate, parted)
+            # 28 bits of the key tell the chosen run within a part, 36 the stretch.
+            key = (run >> np.uint64(36) << np.uint64(36)) | stretch >> np.uint64(28)
+            if len(key):
+                yield from _parted(ids, txt, doc, key, start.astype(np.uint32), more, (run % np.uint64(parts)).astype(np.int64))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = T.text_bytes(batch.column("text"))
-            found = []
-            for k, (i, txt, again) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("id", "txt", "found")), strict=True)):
+            keys, places = [], []
+            for k, again in enumerate(batch.column("found").to_pylist()):
                 start, end = _ranges(again)
-                at = np.flatnonzero(T.covered(int(offsets[k + 1] - offsets[k]), start, end + 1))
-                key = _hashes(data[offsets[k]:offsets[k + 1]])[LENGTH][at]
-                found.append(Table(key, np.full(len(at), i), np.full(len(at), txt), at, np.zeros(len(at), np.uint8)))
-            if found:
-                table = Table(*(np.concatenate([getattr(t, k) for t in found]) for k in ("key", "id", "txt", "start", "more")))
-                own, later = table.merged(None)
-                yield from _packed(own, (own.key % np.uint64(parts)).astype(np.int64))
-                yield from _settled_at_once(later)
+                places.append(np.flatnonzero(T.covered(int(offsets[k + 1] - offsets[k]), start, end + 1)))
+                keys.append(_hashes(data[offsets[k]:offsets[k + 1]])[LENGTH][places[-1]])
+            if keys:
+                key, start, doc = np.concatenate(keys), np.concatenate(places).astype(np.uint32), np.repeat(np.arange(len(keys)), list(map(len, keys)))
+                yield from _parted(batch.column("id").to_numpy(), batch.column("txt").to_numpy(), doc, key, start, np.zeros(len(key), np.uint8), (key % np.uint64(parts)).astype(np.int64))
 
     def settle(df: DataFrame, again: bool) -> DataFrame:
         return kept(df.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _levels(batches, again), _ddl(_SPANS)))

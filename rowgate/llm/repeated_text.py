@@ -171,7 +171,8 @@ def _levels(batches: Iterator[pa.RecordBatch], again: bool) -> Iterator[pa.Recor
             start = whole.key >> np.uint64(36)
             lead = np.flatnonzero(np.diff(start, prepend=~start[:1]))
             size = np.diff(np.append(lead, len(start)))
-            several = np.repeat(np.maximum.reduceat(whole.key, lead) != np.minimum.reduceat(whole.key, lead), size)
+            differ = lambda x: np.maximum.reduceat(x, lead) != np.minimum.reduceat(x, lead)
+            several = np.repeat(differ(whole.key) & differ(whole.id), size)
             yield from _spans(*whole.take(np.flatnonzero(several)).ranges(False), False)
 
     for batch in batches:
@@ -209,8 +210,9 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("txt"))
-    long_enough = docs.where(f"id IS NOT NULL AND octet_length(text) >= {LENGTH}")
+    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.xxhash64(text).alias("txt"))
+    indexed = f"id IS NOT NULL AND octet_length(text) >= {LENGTH}"
+    long_enough, rest = docs.where(indexed), docs.where(f"NOT ({indexed})")
     parts = max(1, -(-(long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,12 +243,14 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 yield from _parted(batch.column("id").to_numpy(), batch.column("txt").to_numpy(), doc, key, start, np.zeros(len(key), np.uint8), (key % np.uint64(parts)).astype(np.int64))
 
     def settle(df: DataFrame, again: bool) -> DataFrame:
-        return kept(df.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _levels(batches, again), _ddl(_SPANS)))
+        return df.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _levels(batches, again), _ddl(_SPANS))
 
-    first = settle(long_enough.mapInArrow(tables, _ddl(_FIELDS)), True)
+    first = kept(settle(long_enough.mapInArrow(tables, _ddl(_FIELDS)), True))
+    # Both joins deal the texts out alike, in one query, so Spark does it once.
     unsettled = long_enough.join(_joined(first.where("NOT settled")), ["id", "txt"])
     second = settle(unsettled.mapInArrow(strings, _ddl(_FIELDS)), False)
-    return docs.join(_joined(first.where("settled").union(second)), ["id", "txt"], "left").select("id", "text", "found")
+    found = long_enough.join(_joined(first.where("settled").union(second)), ["id", "txt"], "left")
+    return found.select("id", "text", "found").union(rest.select("id", "text", F.lit(None).alias("found")))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -138,7 +138,9 @@ def remove_passages(docs: DataFrame, items: DataFrame, whole_documents: bool = F
     Clean documents stay as they are. Columns are those of ``docs``; spans lie between characters, as a
     word's bytes never split one.
     """
-    found = find_passages(docs, items, text=text, **options)
+    # The row travels as one column, so that no name in it can clash.
+    found = find_passages(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")), items, **options)
     if whole_documents:
-        return found.where("n_hit = 0").select(docs.columns)
-    return found.mapInArrow(lambda batches: _cut(batches, text), found.schema).select(docs.columns)
+        return found.where("n_hit = 0").select("row.*")
+    cut = found.mapInArrow(lambda batches: _cut(batches, "text"), found.schema)
+    return cut.select(F.col("row").withField(text, F.col("text")).alias("row")).select("row.*")

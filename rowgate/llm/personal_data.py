@@ -159,4 +159,6 @@ def mask(docs: DataFrame, tagger: Tagger | None, text: str = "text") -> DataFram
             out.append("".join([*parts, t[at:]]) if found else t)
         return pa.array(out, pa.string())
 
-    return find(docs, tagger, text).withColumn(text, masked(text, "spans")).select(docs.columns)
+    # The row travels as one column, so that no name in it can clash.
+    found = find(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")), tagger)
+    return found.select(F.col("row").withField(text, masked("text", "spans")).alias("row")).select("row.*")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Rows are worked on in chunks of about so many bytes, which keeps numpy's temporaries small.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -43,6 +43,7 @@ def powers(n: int) -> np.ndarray:
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows and the offsets of each row in them; null counts as empty."""
+    pa.default_memory_pool().release_unused()  # of earlier batches; several workers share an executor's memory
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")

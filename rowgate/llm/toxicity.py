@@ -62,7 +62,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, column: pa.Array) -> np.ndarray:
-        known = np.full(BUCKETS, -1, np.int64)
+        known = np.full(BUCKETS, -1, np.int32)
         known[self.buckets] = np.arange(len(self.buckets))
         margin = np.full(len(column), self.bias)
         for first, last, row, feature in features(column, known):
@@ -121,7 +121,7 @@ def train(texts: DataFrame, toxic: Column, prior: float, max_toxic: int = 4_000,
     told = (chosen.mapInArrow(count, "bucket long, p long, u long").groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
             .where((F.col("p") >= 3) & (toxic_share > 0.5)).orderBy(F.desc("p"), "bucket").limit(kept))
     buckets = np.array(sorted(r["bucket"] for r in told.collect()), np.int64)
-    known = np.full(BUCKETS, -1, np.int64)
+    known = np.full(BUCKETS, -1, np.int32)
     known[buckets] = np.arange(len(buckets))
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 WITH v AS (SELECT
    coalesce(bottles_sold IS NOT NULL AND bottle_volume_ml IS NOT NULL AND volume_sold_liters IS NOT NULL
             AND NOT isnan(volume_sold_liters)
-            AND abs(volume_sold_liters - bottles_sold * bottle_volume_ml / 1000.0) > 0.01, false)
+            AND abs(volume_sold_liters - bottles_sold::DOUBLE * bottle_volume_ml / 1000.0) > 0.01, false)
    OR coalesce(volume_sold_liters IS NOT NULL AND NOT isnan(volume_sold_liters)
             AND volume_sold_gallons IS NOT NULL AND NOT isnan(volume_sold_gallons)
             AND abs(volume_sold_gallons - volume_sold_liters * 0.264172) > 0.01, false) AS bad

@@ -70,7 +70,7 @@ def volume_consistency_rule(tolerance: float = 0.01) -> R.Rule:
     b, ml = F.col("bottles_sold"), F.col("bottle_volume_ml")
     lit_, gal = F.col("volume_sold_liters"), F.col("volume_sold_gallons")
     liters_bad = (b.isNotNull() & ml.isNotNull() & number_present(lit_)
-                  & (F.abs(lit_ - b * ml / F.lit(1000.0)) > F.lit(tolerance)))
+                  & (F.abs(lit_ - b.cast("double") * ml / F.lit(1000.0)) > F.lit(tolerance)))
     gallons_bad = (number_present(lit_) & number_present(gal)
                    & (F.abs(gal - lit_ * F.lit(0.264172)) > F.lit(tolerance)))
     return R.violated_when("check_volume_consistency", liters_bad | gallons_bad)

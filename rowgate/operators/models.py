@@ -14,7 +14,8 @@ from rowgate.functions.text import compare_key
 from rowgate.functions.values import sale_day
 
 MAD_TO_SIGMA = 1.4826
-MIN_ITEM_LINES = 5
+#: The registry price counts as much as so many lines of the item.
+REGISTRY_WEIGHT = 5
 
 
 def amount_anomaly_scores(lines: DataFrame, stores: DataFrame, products: DataFrame,
@@ -22,8 +23,8 @@ def amount_anomaly_scores(lines: DataFrame, stores: DataFrame, products: DataFra
     """Robust score of how unusual each line's amount is for its item, store and month.
 
     The log unit price (sale_dollars / bottles_sold) is compared with the
-    item's median (the registry price when the item has fewer than
-    ``MIN_ITEM_LINES`` priced lines); the median residuals of the store and the
+    item's median, blended with the registry price, which counts as much as
+    ``REGISTRY_WEIGHT`` lines; the median residuals of the store and the
     sale month are removed, and what remains is divided by the item's robust
     spread (1.4826 × median absolute deviation).  Lines without a usable
     amount or quantity get a null score.
@@ -38,8 +39,9 @@ def amount_anomaly_scores(lines: DataFrame, stores: DataFrame, products: DataFra
     reg = products.where(F.col("state_bottle_retail") > 0).select(
         "item_number", F.log("state_bottle_retail").alias("__reg"))
     item = (item.join(reg, "item_number", "full")
-            .select("item_number", F.when(F.col("__n") >= MIN_ITEM_LINES, F.col("__med"))
-                    .otherwise(F.coalesce("__reg", "__med")).alias("__center")))
+            .select("item_number", F.coalesce(
+                (F.col("__n") * F.col("__med") + REGISTRY_WEIGHT * F.col("__reg")) / (F.col("__n") + REGISTRY_WEIGHT),
+                "__med", "__reg").alias("__center")))
     r1 = base.join(item, "item_number", "left").withColumn("__res", F.col("__lp") - F.col("__center"))
     store_eff = (r1.where(F.col("__res").isNotNull()).groupBy("store_number")
                  .agg(F.percentile_approx("__res", 0.5, 1000).alias("__s")))

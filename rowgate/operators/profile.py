@@ -80,13 +80,14 @@ def approx_column_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per column: position, column_name, exact nulls and a HyperLogLog distinct estimate.
 
     Uses mergeable DataSketches HLL sketches (``lg_k`` 14: about 0.8% relative
-    standard error), so partial sketches, not values, cross the network.
+    standard error), so partial sketches, not values, cross the network.  Each value
+    gets a prefix, as the sketch ignores empty strings.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count(F.col(f.name)).alias(f"__nn{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_canonical_text(f), lg_k)).alias(f"__d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), _canonical_text(f)), lg_k)).alias(f"__d{i}"))
     one = df.agg(*aggs)
     return one.select(F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),

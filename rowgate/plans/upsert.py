@@ -41,7 +41,8 @@ def _ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = os.path.join(state_dir, "ledger")
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    # With its schema given, a folder left empty by a stop during the first write reads as no runs.
+    return spark.read.schema("batch_id long, run int").parquet(path)
 
 
 def last_run(spark: SparkSession, state_dir: str) -> int:

@@ -28,19 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def spread(spark: SparkSession, df: DataFrame, *cols: str) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    Small inputs stored as few row groups (or a micro-batch made of one file)
-    would otherwise keep all per-row work in few tasks.  Inputs that already
-    have enough partitions are returned as they are, with no shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *cols) if cols else df.repartition(cores)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the storage the session reads from."""
     jvm = spark.sparkContext._jvm

@@ -16,6 +16,7 @@ the rest of the plan (joins, aggregates) sees ordinary rows:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -23,7 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.schema import FEED_NAMES
-from rowgate.session import spread
+from rowgate.session import new_work_dir
+
+log = logging.getLogger(__name__)
 
 HEAD_BYTES = 10_000
 RECORD_MARK = "\ue000"  # private-use characters, assumed absent from feed text
@@ -207,12 +210,8 @@ def split_fields(record: Column, empty_as_null: bool = True) -> Column:
 
 
 def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Spread files over the cores when the landing table has few partitions.
-
-    Each row is a whole file and parsing it is the heavy step; a large table
-    already has many partitions and is left as it is (no shuffle).
-    """
-    return spread(spark, files, "file_id")
+    """Deal files out by id: each row is a whole file, and parsing it is the heavy step."""
+    return files.repartition("file_id")
 
 
 def parse(spark: SparkSession, files: DataFrame, encoding: str | None = None,
@@ -282,5 +281,11 @@ def align_by_header(records: DataFrame, columns: Sequence[str] = FEED_NAMES) ->
 
 
 def load_auto(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Every admitted file read with its own detected dialect, as raw text columns."""
+    """Every admitted file read with its own detected dialect, as raw text columns.
+
+    Refused files are reported: file_id, path and reason go to a table whose place is logged.
+    """
+    refused = new_work_dir(spark, "refused-files")
+    admission(files).where(F.col("status") != ADMITTED).write.parquet(refused)
+    log.warning("%d files refused, with reasons in %s", spark.read.parquet(refused).count(), refused)
     return align_by_header(record_rows(parse(spark, files)))

@@ -69,8 +69,8 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> tox
     """Fit on the documents whose labels may be learned from."""
     labels = read_table(spark, tables_dir, "labels").where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out("doc_id"))
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    texts = docs.where(~held_out("doc_id")).join(labels, "doc_id", "left").select(F.col("doc_id").alias("id"), "text", "toxic")
-    return toxicity.train(texts, F.col("toxic") == 1, share)
+    texts = docs.where(~held_out("doc_id")).select(F.col("doc_id").alias("id"), "text")
+    return toxicity.train(texts, labels.where("toxic = 1").select(F.col("doc_id").alias("id")), share)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

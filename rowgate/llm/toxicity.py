@@ -20,10 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm import text_arrays as T
+from rowgate.session import new_work_dir
 
 RUN = 5
 BUCKETS = 1 << 22
@@ -93,20 +94,32 @@ def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
     return w[:-1], float(w[-1])
 
 
-def train(texts: DataFrame, toxic: Column, prior: float, max_toxic: int = 4_000, max_unlabelled: int = 12_000, kept: int = 1_536) -> ToxicityModel:
-    """Fit on ``texts`` (text, and an ``id`` that only spreads the choice of rows).
+def training_sample(texts: DataFrame, toxic: DataFrame, max_toxic: int, max_unlabelled: int) -> DataFrame:
+    """Texts to learn from, as a stored table: text, ``p`` for confirmed examples, ``u`` for the unlabelled side.
 
-    ``toxic`` marks confirmed examples; all other rows count as unlabelled. More rows than the two
-    bounds are thinned evenly, by a hash of the id.
+    Both sides are thinned evenly, by a hash of the id, before any text moves: the ids of the examples kept are
+    few enough to send to every task, and the other side is told by each row's own id.
+    """
+    part = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    share = lambda n, most: part < int((1 << 20) * min(1, most / max(n, 1)))
+    examples = toxic.where(share(toxic.count(), max_toxic)).select("id", F.lit(True).alias("p"))
+    # The unlabelled side stands for all text, so confirmed examples are in it as often as elsewhere.
+    marked = texts.select("id", "text", share(texts.count(), max_unlabelled).alias("u")).join(F.broadcast(examples), "id", "left")
+    path = new_work_dir(texts.sparkSession, "toxicity-sample")
+    marked.select("text", F.coalesce("p", F.lit(False)).alias("p"), "u").where("p OR u").write.parquet(path)
+    return texts.sparkSession.read.schema("text string, p boolean, u boolean").parquet(path)
+
+
+def train(texts: DataFrame, toxic: DataFrame, prior: float, max_toxic: int = 4_000, max_unlabelled: int = 12_000, kept: int = 1_536) -> ToxicityModel:
+    """Fit on ``texts`` (id, text), of which those in ``toxic`` (id, each once) are confirmed examples.
+
+    All other rows count as unlabelled. More rows than about the two bounds are thinned to them.
     """
-    texts = texts.select("text", F.pmod(F.xxhash64("id"), F.lit(1 << 20)).alias("part"), F.coalesce(toxic, F.lit(False)).alias("toxic"))
-    rows, confirmed = texts.agg(F.count("*"), F.count_if("toxic")).first()
     prior = min(max(prior, 1e-3), 0.999)
-    if not confirmed:
+    chosen = training_sample(texts, toxic, max_toxic, max_unlabelled)
+    sizes = chosen.agg(F.count_if("p"), F.count_if("u")).first()
+    if not sizes[0]:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    share = lambda n, most: F.col("part") < int((1 << 20) * min(1, most / n))
-    # The unlabelled side stands for all text, so confirmed examples are in it as often as elsewhere.
-    chosen = texts.select("text", (F.col("toxic") & share(confirmed, max_toxic)).alias("p"), share(rows, max_unlabelled).alias("u")).where("p OR u")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +128,7 @@ def train(texts: DataFrame, toxic: Column, prior: float, max_toxic: int = 4_000,
                 found, at = np.unique(bucket, return_inverse=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(np.bincount(at, side[first + row], len(found)).astype(np.int64)) for side in sides)], names=["bucket", "p", "u"])
 
-    in_p, in_u = (max(x, 1) for x in chosen.agg(F.count_if("p"), F.count_if("u")).first())
+    in_p, in_u = (max(x, 1) for x in sizes)
     # Of the texts that hold a feature, this share should be toxic; the added counts doubt rare features.
     toxic_share = prior * (F.col("p") / in_p) / ((F.col("u") + 2) / in_u)
     told = (chosen.mapInArrow(count, "bucket long, p long, u long").groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))

@@ -169,10 +169,10 @@ def test_passages_of_items(spark, docs, rows, block):
 def test_toxicity_on_held_out_texts(spark):
     made = [(k, sentence(30) + (" zorgle" + rng.choice(["n", "s", "t"]) + " " + sentence(5)) * (k % 6 == 0)) for k in range(900)]  # an invented slur marks toxic rows
     df = spark.createDataFrame(made, "id long, text string")
-    model = toxicity.train(df.where("id < 600"), (df.id % 12 == 0), prior=1 / 6)
+    model = toxicity.train(df.where("id < 600"), df.where("id < 600 AND id % 12 = 0").select("id"), prior=1 / 6)
     got = toxicity.scores(df.where("id >= 600").union(spark.createDataFrame([(1, None), (2, "")], df.schema)), model).collect()
     assert all(0 <= r.toxicity <= 1 and (r.toxicity >= 0.5) == (r.id % 6 == 0) for r in got)
-    none = toxicity.train(df, df.id < 0, prior=0.2)
+    none = toxicity.train(df, df.where("id < 0").select("id"), prior=0.2)
     assert toxicity.scores(df.limit(1), none).first().toxicity == pytest.approx(0.2)
 
 

@@ -144,7 +144,8 @@ def train(texts: DataFrame, toxic: DataFrame, prior: float, max_toxic: int = 4_0
                 held[first + row, feature] = True
             yield pa.RecordBatch.from_arrays([batch.column("p"), batch.column("u"), pa.array([x.tobytes() for x in np.packbits(held, axis=1)], pa.binary())], names=["p", "u", "held"])
 
-    rows = chosen.mapInArrow(table, "p boolean, u boolean, held binary").orderBy("held", "p", "u").collect()
+    rows = chosen.mapInArrow(table, "p boolean, u boolean, held binary").collect()
+    rows.sort(key=lambda r: (bytes(r["held"]), r["p"], r["u"]))  # sums don't depend on the order of tasks
     sides = []
     for side in ("p", "u"):
         packed = np.frombuffer(b"".join(r["held"] for r in rows if r[side]), np.uint8).reshape(-1, max(-(-len(buckets) // 8), 1))

@@ -55,7 +55,7 @@ def csv_load_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type of every header column of every admissible file."""
     parsed = L.parse(spark, _files(spark, tables_dir))
-    heads = parsed.select("file_id", L.split_fields(F.col("records")[0], empty_as_null=False)
+    heads = parsed.select("file_id", L.split_fields(F.col("records")[0], F.col("delimiter"), empty_as_null=False)
                           .alias("header"))
     types = LR.infer_types(L.record_rows(parsed))
     cols = LR.header_columns(heads)
@@ -66,7 +66,7 @@ def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _headers(spark, tables_dir):
     parsed = L.parse(spark, _files(spark, tables_dir))
-    return parsed, parsed.select("file_id", L.split_fields(F.col("records")[0], empty_as_null=False)
+    return parsed, parsed.select("file_id", L.split_fields(F.col("records")[0], F.col("delimiter"), empty_as_null=False)
                                  .alias("header"))
 
 
@@ -79,10 +79,10 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ragged_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per admissible file: records with fewer or more fields than the header."""
     parsed = L.parse(spark, _files(spark, tables_dir))
-    n_head = F.size(F.split(F.col("records")[0], L.FIELD_MARK, -1))
-    per_rec = parsed.select("file_id", n_head.alias("header_fields"),
+    n_head = F.size(L.stored_fields(F.col("records")[0], F.col("delimiter")))
+    per_rec = parsed.select("file_id", "delimiter", n_head.alias("header_fields"),
                             F.posexplode_outer("records").alias("record_no", "rec"))
-    n = F.size(F.split(F.col("rec"), L.FIELD_MARK, -1))
+    n = F.size(L.stored_fields(F.col("rec"), F.col("delimiter")))
     data = F.col("record_no") > 0
     return per_rec.groupBy("file_id").agg(
         F.first("header_fields").cast("int").alias("header_fields"),
@@ -96,7 +96,7 @@ def file_profile_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
     parsed = L.parse(spark, files)
     prof = parsed.select("file_id", "encoding", "delimiter",
-                         F.size(F.split(F.col("records")[0], L.FIELD_MARK, -1)).cast("int")
+                         F.size(L.stored_fields(F.col("records")[0], F.col("delimiter"))).cast("int")
                          .alias("header_fields"),
                          (F.size("records") - 1).cast("bigint").alias("records"))
     adm = L.admission(files).select("file_id", "path", "status")

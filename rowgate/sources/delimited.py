@@ -100,7 +100,7 @@ def profile_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.when(admitted, F.col("encoding")).alias("encoding"),
         F.when(admitted, F.col("has_bom")).alias("has_bom"),
         F.when(admitted, det["delimiter"]).alias("delimiter"),
-        F.when(admitted, L.split_fields(L.split_records(line, det["delimiter"])[0], empty_as_null=False))
+        F.when(admitted, L.split_fields(L.split_records(line, det["delimiter"])[0], det["delimiter"], empty_as_null=False))
         .alias("header"))
 
 

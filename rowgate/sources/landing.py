@@ -8,10 +8,8 @@ the rest of the plan (joins, aggregates) sees ordinary rows:
 * Admission tests presence, size and name in the order the loader refuses.
 * Encoding comes from byte-order marks and a UTF-8 validity test of the first
   10,000 bytes; delimiter from counts in the first line outside quotes.
-* Records are split on line ends outside double quotes.  Splitting the text on
-  ``"`` leaves the unquoted parts at even positions, where line ends and
-  delimiters are swapped for private-use marker characters; the marked text is
-  then split into records and fields, and quotes are removed per field.
+* Records, then fields, are matched by patterns that never backtrack, so a file
+  is read once from front to back.  A field is quoted if it starts with a quote.
 """
 
 from __future__ import annotations
@@ -29,8 +27,6 @@ from rowgate.session import new_work_dir
 log = logging.getLogger(__name__)
 
 HEAD_BYTES = 10_000
-RECORD_MARK = "\ue000"  # private-use characters, assumed absent from feed text
-FIELD_MARK = "\ue001"
 # Candidate delimiters in tie-breaking order: comma, semicolon, tab, pipe.
 DELIMITERS = [",", ";", "\t", "|"]
 
@@ -168,42 +164,44 @@ def detect_delimiter(text: Column) -> Column:
 # Records and fields
 # ---------------------------------------------------------------------------
 
+def _field(delimiter: Column) -> Column:
+    """Pattern of one stored field: a quoted part if it starts with a quote, then text up to delimiter or line end."""
+    return F.concat(F.lit(r'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?+(?:[^\Q'), delimiter, F.lit(r'\E\r\n]++|\r(?!\n))*+'))
+
+
 def split_records(text: Column, delimiter: Column | str) -> Column:
-    """Array of records, fields separated by FIELD_MARK, quotes still in place.
+    """Array of records as stored, quotes still in place.
 
     LF or CRLF outside quotes ends a record; a final line end adds no record.
     """
     d = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
-    segs = F.split(text, '"', -1)
-
-    def mark(s, i):
-        outside = F.replace(F.replace(F.replace(s, F.lit("\r\n"), F.lit(RECORD_MARK)),
-                                      F.lit("\n"), F.lit(RECORD_MARK)), d, F.lit(FIELD_MARK))
-        return F.when(i % 2 == 0, outside).otherwise(s)
-
-    marked = F.array_join(F.transform(segs, mark), '"')
-    recs = F.split(marked, RECORD_MARK, -1)
+    pattern = F.concat(F.lit(r"\r?\n("), _field(d), F.lit(r"(?:\Q"), d, F.lit(r"\E"), _field(d), F.lit(")*+)"))
+    recs = F.regexp_extract_all(F.concat(F.lit("\n"), text), pattern, F.lit(1))
     n = F.size(recs)
     return F.when((n > 1) & (F.element_at(recs, -1) == F.lit("")),
                   F.slice(recs, F.lit(1), n - 1)).otherwise(recs)
 
 
+def stored_fields(record: Column, delimiter: Column | str) -> Column:
+    """Array of a record's fields as stored, quotes still in place."""
+    d = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
+    return F.regexp_extract_all(F.concat(d, record), F.concat(F.lit(r"\Q"), d, F.lit(r"\E("), _field(d), F.lit(")")), F.lit(1))
+
+
 def unquote(field: Column) -> Column:
-    """Field text with quote characters removed and doubled quotes inside quotes made single.
+    """Field text without the quotes around it, and doubled quotes inside them made single.
 
-    Splitting on ``"`` alternates unquoted (even) and quoted (odd) parts; an
-    empty unquoted part between two quoted parts is an escaped quote.
+    Only a quote at the start of a field opens quoting; any other is text.
     """
-    segs = F.split(field, '"', -1)
-    n = F.size(segs)
-    return F.array_join(F.transform(
-        segs, lambda s, i: F.when((i % 2 == 0) & (i > 0) & (i < n - 1) & (s == F.lit("")), F.lit('"'))
-        .otherwise(s)), "")
+    pattern = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?+(.*)\z'
+    quoted = F.concat(F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"')),
+                      F.regexp_extract(field, pattern, 2))
+    return F.when(field.startswith('"'), quoted).otherwise(field)
 
 
-def split_fields(record: Column, empty_as_null: bool = True) -> Column:
+def split_fields(record: Column, delimiter: Column | str, empty_as_null: bool = True) -> Column:
     """Array of a record's field values (unquoted); empty values null by default."""
-    values = F.transform(F.split(record, FIELD_MARK, -1), unquote)
+    values = F.transform(stored_fields(record, delimiter), unquote)
     if empty_as_null:
         return F.transform(values, lambda v: F.when(v != F.lit(""), v))
     return values
@@ -219,7 +217,7 @@ def parse(spark: SparkSession, files: DataFrame, encoding: str | None = None,
     """Admitted files with their dialect and records.
 
     Columns: file_id, encoding, has_bom, delimiter, hits, records (array of
-    marked records, header first).  A fixed ``encoding`` / ``delimiter``
+    stored records, header first).  A fixed ``encoding`` / ``delimiter``
     overrides detection.
     """
     with replacing_decoder(spark):
@@ -254,9 +252,9 @@ def once_per_row(c: Column) -> Column:
 
 def field_rows(parsed: DataFrame) -> DataFrame:
     """One row per field: file_id, record_no (0 = header), field_no (1-based), value."""
-    recs = parsed.select("file_id", F.posexplode("records").alias("record_no", "rec"))
+    recs = parsed.select("file_id", "delimiter", F.posexplode("records").alias("record_no", "rec"))
     return recs.select("file_id", F.col("record_no").cast("bigint"),
-                       F.posexplode(split_fields(F.col("rec"))).alias("field_no", "value")
+                       F.posexplode(split_fields(F.col("rec"), F.col("delimiter"))).alias("field_no", "value")
                        ).select("file_id", "record_no", (F.col("field_no") + 1).cast("int").alias("field_no"),
                                 "value")
 
@@ -264,12 +262,12 @@ def field_rows(parsed: DataFrame) -> DataFrame:
 def record_rows(parsed: DataFrame) -> DataFrame:
     """One row per data record: file_id, record_no (1-based), header, fields."""
     withhead = parsed.select("file_id", "delimiter", "encoding",
-                             split_fields(F.col("records")[0], empty_as_null=False).alias("header"),
+                             split_fields(F.col("records")[0], F.col("delimiter"), empty_as_null=False).alias("header"),
                              "records")
-    recs = withhead.select("file_id", "header", F.posexplode("records").alias("record_no", "rec"))
+    recs = withhead.select("file_id", "delimiter", "header", F.posexplode("records").alias("record_no", "rec"))
     return recs.where(F.col("record_no") > 0).select(
         "file_id", F.col("record_no").cast("bigint"), "header",
-        split_fields(F.col("rec")).alias("fields"))
+        split_fields(F.col("rec"), F.col("delimiter")).alias("fields"))
 
 
 def align_by_header(records: DataFrame, columns: Sequence[str] = FEED_NAMES) -> DataFrame:

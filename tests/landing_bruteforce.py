@@ -68,8 +68,9 @@ def delimiter(text: str):
 
 
 def records(text: str, sep: str):
-    """List of records, each a list of field values (None for empty)."""
+    """List of records, each a list of field values (None for empty); only a field's first character opens quotes."""
     recs, fields, cur, inq, i = [], [], [], False, 0
+    start = 0
     n = len(text)
     while i < n:
         ch = text[i]
@@ -82,17 +83,19 @@ def records(text: str, sep: str):
                     inq = False
             else:
                 cur.append(ch)
-        elif ch == '"':
+        elif ch == '"' and i == start:
             inq = True
         elif ch == sep:
             fields.append("".join(cur))
             cur = []
+            start = i + 1
         elif ch == "\n" or (ch == "\r" and i + 1 < n and text[i + 1] == "\n"):
             if ch == "\r":
                 i += 1
             fields.append("".join(cur))
             recs.append(fields)
             fields, cur = [], []
+            start = i + 1
         else:
             cur.append(ch)
         i += 1

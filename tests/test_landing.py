@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 
 import duckdb
 import pytest
@@ -245,3 +247,27 @@ def test_reordered_headers_align_by_name(spark):
     got = sorted((r["invoice_and_item_number"], r["date"]) for r in
                  L.load_auto(spark, _files(spark, [("a.csv", a), ("b.csv", b)])).collect())
     assert got == [("K1", "2024-01-01"), ("K2", "2024-01-02")]
+
+
+def test_stored_files_read_as_the_csv_module_reads_them(spark, tables):
+    csv.field_size_limit(1 << 30)
+    for name, enc, sep in (("csv_scan", "UTF-8", ","), ("csv_scan_encoding", "ISO-8859-1", ","), ("csv_scan_delimiter", "UTF-8", ";")):
+        want = [(f, rn, fn, v or None) for f, p, c in _stored(tables) if B.status(c, p) == "admitted"
+                for rn, rec in enumerate(csv.reader(io.StringIO(B.decode(bytes(c), enc), newline=""), delimiter=sep))
+                for fn, v in enumerate(rec or [""], start=1)]
+        assert sorted(map(tuple, getattr(J, name)(spark, tables).collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_quotes_inside_fields_and_private_characters_are_text(spark):
+    # Invented records: an inch sign, a private-use character, text after a closing quote, an open quote at the end.
+    made = 'a,b\r\n5" pipe,x\ue000y\n"q ""z""\n,"tail,\ue001\n"","open\n'.encode()
+    got = L.field_rows(L.parse(spark, _files(spark, [("made.csv", made)]))).orderBy("record_no", "field_no").collect()
+    assert [(r["record_no"], r["value"]) for r in got] == [
+        (0, "a"), (0, "b"), (1, '5" pipe'), (1, "x\ue000y"), (2, 'q "z"\n,tail'), (2, "\ue001"), (3, None), (3, "open\n")]
+
+
+def test_long_quoted_field(spark):
+    long = 'line ""x""\n' * 200_000
+    made = f'a,b\n1,"{long}"\n2,c\n'.encode()
+    got = L.field_rows(L.parse(spark, _files(spark, [("long.csv", made)]))).where("record_no > 0").orderBy("record_no", "field_no").collect()
+    assert [r["value"] for r in got] == ["1", long.replace('""', '"'), "2", "c"]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SAMPLE = 40_000
 BLOCK = 8_192
 SPREAD = 1.01
-REACH = 1.1
+REACH = 1.16
 
 
 @dataclass

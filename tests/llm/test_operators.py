@@ -194,6 +194,16 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(df.limit(0), df).count() == 0
 
 
+def test_nearest_vectors_without_clusters(spark):
+    x = np.random.default_rng(1).normal(size=(1_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(df, df.where("vec_id % 20 = 0")).collect()}
+    score = x[::20] @ x.T
+    score[np.arange(50), np.arange(0, 1_000, 20)] = -np.inf
+    assert np.mean([(20 * q, v) in found for q, best in enumerate(np.argsort(-score, axis=1)[:, :20]) for v in best.tolist()]) > 0.95
+
+
 def test_repeated_text_equals_brute_force(docs, rows):
     texts = sorted(((d, (t or "").encode()) for d, t, _ in rows if d is not None), key=lambda r: r[0])
     first: dict[bytes, int] = {}

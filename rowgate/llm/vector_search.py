@@ -4,7 +4,8 @@ Centroids are fitted in numpy on a bounded sample, with a growing price on crowd
 come out alike. Every vector is indexed: it goes to the list of its nearest centroid and, if it lies near
 a border, to the others that are almost as near. Centroids are found through a neighbour graph held in
 memory. A query reads the lists whose centroids are at most ``reach`` times as far as its nearest one, so
-queries in the middle of a cluster read few lists and those at borders more.
+queries in the middle of a cluster read few lists and those at borders more. Where these hold too few other
+ids, a query goes on to its next nearest lists until it has met ``k`` or read them all.
 
 One more coordinate makes all vectors equally long; the nearest then has the largest inner product.
 Lists longer than ``BLOCK`` vectors are split over tasks, and each list's queries are read in a stream, so
@@ -120,7 +121,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     index = fit(_matrix(chosen.column("x").combine_chunks(), size), length, lists or max(1, int(min(rows, sample) ** 0.5 / 2))) if chosen.num_rows else Centroids(np.zeros((1, size + 1)), np.zeros((1, 1), int), length)
     shared = spark.sparkContext.broadcast(index)  # at most sqrt(sample) / 2 centres, unless the caller asks for more
 
-    def place(query: bool):
+    def place(held: np.ndarray | None = None):
+        """Rows with the lists they go to; those of queries if ``held``, the number of ids in each list, is given."""
+        query = held is not None
         most, width = (reach, len(index.centres)) if query else (spread, 8)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +131,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
                 at, far = shared.value.near(shared.value.lifted(_matrix(batch.column("x"), size), query), width)
                 # A query right at a centre may still have neighbours elsewhere: it reads as far as others do.
                 edge = np.maximum(far[:, :1], shared.value.typical * query)
-                row, k = np.nonzero(far <= most * edge + 1e-12)
+                reads = far <= most * edge + 1e-12
+                if query:
+                    reads |= np.cumsum(held[at], axis=1) - held[at] <= k  # one of the ids may be the query's own
+                row, nth = np.nonzero(reads)
                 taken = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(at[row, k]), *taken.columns], names=["list", "id", "x"])
+                yield pa.RecordBatch.from_arrays([pa.array(at[row, nth]), pa.array(nth == 0), *taken.columns], names=["list", "first", "id", "x"])
 
         return run
 
-    posted = vectors.mapInArrow(place(False), "list long, id long, x array<double>")
-    asked = queries.mapInArrow(place(True), "list long, id long, x array<double>")
+    placed = "list long, first boolean, id long, x array<double>"
+    posted = vectors.mapInArrow(place(), placed)
+    held = np.zeros(len(index.centres), np.int64)  # each id counts in one list only, so lists read together hold at least their sum
+    for at, n in posted.where("first").groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held[at] = n
+    asked = queries.mapInArrow(place(held), placed)
     longest = {r[0]: -(-r[1] // BLOCK) for r in posted.groupBy("list").count().where(F.col("count") > BLOCK).collect()}  # a row a list
     blocks = F.coalesce(F.try_element_at(F.create_map(*[F.lit(v) for kv in longest.items() for v in kv]), F.col("list")), F.lit(1)) if longest else F.lit(1)
     both = (posted.select("list", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "x")
@@ -168,16 +178,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
 
 
 def _best(asked: pa.RecordBatch, ids: np.ndarray, held: np.ndarray, k: int, size: int) -> pa.RecordBatch:
-    """The k best of a block for each query; sums in one fixed order make equal vectors tie exactly."""
+    """The k best ids of a block for each query; sums in one fixed order make equal vectors tie exactly."""
     queries, own = _matrix(asked.column("x"), size), asked.column("id").to_numpy()
     rough = queries @ held.T
     rough[own[:, None] == ids] = -np.inf
-    edge = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
+    by_id = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.diff(ids[by_id], prepend=ids[by_id[0]] - 1))
+    best = rough if len(starts) == len(ids) else np.maximum.reduceat(rough[:, by_id], starts, axis=1)
+    edge = np.partition(best, -k, axis=1)[:, -k] if len(starts) > k else np.full(len(own), -np.inf)
     edge = np.where(np.isfinite(edge), edge - 1e-9 * np.abs(np.where(np.isfinite(edge), edge, 0)) - 1e-9, -np.inf)
     row, at = np.nonzero((rough >= edge[:, None]) & np.isfinite(rough))
     score = (queries[row] * held[at]).sum(1)
     order = np.lexsort((ids[at], -score, row))
     row, at, score = row[order], at[order], score[order]
+    if len(starts) < len(ids):
+        once = np.sort(np.unique(np.stack([row, ids[at]]), axis=1, return_index=True)[1])
+        row, at, score = row[once], at[once], score[once]
     first = np.searchsorted(row, np.arange(len(own)))
     keep = np.arange(len(row)) - first[row] < k
     return pa.RecordBatch.from_arrays([pa.array(own[row[keep]]), pa.array(ids[at[keep]]), pa.array(score[keep])], names=["query_id", "vec_id", "score"])

@@ -204,6 +204,20 @@ def test_nearest_vectors_without_clusters(spark):
     assert np.mean([(20 * q, v) in found for q, best in enumerate(np.argsort(-score, axis=1)[:, :20]) for v in best.tolist()]) > 0.95
 
 
+def test_nearest_vectors_beyond_small_clusters(spark):
+    draw = np.random.default_rng(2)
+    x = np.vstack([draw.normal(size=(400, 8)), 50 + draw.normal(size=(10, 8)), np.full((1, 8), -90.0)])
+    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(405, (x[405] + k / 100).tolist()) for k in range(30)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest(df, df.where("vec_id in (400, 410)"), lists=12).collect()
+    for q in (400, 410):
+        found = {r.vec_id for r in got if r.query_id == q}
+        assert len(found) == 20 and q not in found
+    assert {r.vec_id for r in got if r.query_id == 400} > set(range(401, 410))
+    few = df.where("vec_id >= 400")
+    assert vector_search.nearest(few, few.where("vec_id = 410"), lists=3).count() == 10
+
+
 def test_repeated_text_equals_brute_force(docs, rows):
     texts = sorted(((d, (t or "").encode()) for d, t, _ in rows if d is not None), key=lambda r: r[0])
     first: dict[bytes, int] = {}

@@ -2,8 +2,8 @@
 
 Centroids are fitted in numpy on a bounded sample, with a growing price on crowded ones so that the lists
 come out alike. Every vector is indexed: it goes to the list of its nearest centroid and, if it lies near
-a border, to the others that are almost as near. Centroids are found through a neighbour graph held in
-memory. A query reads the lists whose centroids are at most ``reach`` times as far as its nearest one, so
+a border, to the others that are almost as near. Vectors are compared with every centroid, as these are few.
+A query reads the lists whose centroids are at most ``reach`` times as far as its nearest one, so
 queries in the middle of a cluster read few lists and those at borders more. Where these hold too few other
 ids, a query goes on to its next nearest lists until it has met ``k`` or read them all.
 
@@ -33,11 +33,10 @@ REACH = 1.16
 
 @dataclass
 class Centroids:
-    """Centres of the lists, each one's neighbours, the length all vectors are brought to, and how far a
-    vector typically is from its centre."""
+    """Centres of the lists, the length all vectors are brought to, and how far a vector typically is from
+    its centre."""
 
     centres: np.ndarray
-    neighbours: np.ndarray
     length: float
     typical: float = 0.0
 
@@ -54,31 +53,15 @@ class Centroids:
         return np.sqrt(np.maximum(((centres**2).sum(1) - 2 * x @ centres.T).min(1) + (x**2).sum(1), 0))
 
     def near(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centres found from a few entry points along the graph, and their distances."""
-        width = min(width, len(self.centres))
-        entry = np.arange(0, len(self.centres), max(1, int(len(self.centres) ** 0.5) // 2))
-        entry = np.union1d(entry, np.arange(min(width, len(self.centres))))
-        found = np.broadcast_to(entry, (len(x), len(entry)))
-        best, far = self._closest(x, found, width)
-        while True:
-            wider = np.hstack([best, self.neighbours[best].reshape(len(x), -1)])
-            after, far = self._closest(x, wider, width)
-            if (after == best).all():
-                return best, far
-            best = after
-
-    def _closest(self, x: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        at = np.sort(at, axis=1)
-        all_far = np.maximum((x**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * x @ self.centres.T, 0) if len(self.centres) <= 4_096 else None
-        far = np.take_along_axis(all_far, at, 1) if all_far is not None else ((x[:, None] - self.centres[at]) ** 2).sum(2)
-        far[:, 1:][at[:, 1:] == at[:, :-1]] = np.inf
+        """The nearest centres of each vector, and their distances."""
+        far = np.maximum((x**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * x @ self.centres.T, 0)
         order = np.argsort(far, axis=1, kind="stable")[:, :width]
-        return np.take_along_axis(at, order, 1), np.sqrt(np.take_along_axis(far, order, 1))
+        return order, np.sqrt(np.take_along_axis(far, order, 1))
 
 
-def fit(sample: np.ndarray, length: float, lists: int, rounds: int = 12, degree: int = 16) -> Centroids:
+def fit(sample: np.ndarray, length: float, lists: int, rounds: int = 12) -> Centroids:
     """Balanced k-means over a sample of vectors."""
-    index = Centroids(np.zeros((0, 0)), np.zeros((0, 0), int), length)
+    index = Centroids(np.zeros((0, 0)), length)
     x = index.lifted(sample)
     rng = np.random.default_rng(5)
     lists = max(1, min(lists, len(x)))
@@ -93,9 +76,8 @@ def fit(sample: np.ndarray, length: float, lists: int, rounds: int = 12, degree:
         centres = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], x[rng.integers(0, len(x), lists)])
         price += 0.01 * length**2 * (size * lists / len(x) - 1).clip(-1, 2)
     centres = centres[np.unique(((centres**2).sum(1) - 2 * x @ centres.T).argmin(1))]  # a list that nothing is nearest to stays out
-    between = (centres**2).sum(1) - 2 * centres @ centres.T
     index.typical = float(np.median(index.near_all(x, centres)))
-    index.centres, index.neighbours = centres, np.argsort(between, axis=1)[:, :degree]
+    index.centres = centres
     return index
 
 
@@ -118,7 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     size, rows, length = shape
     vectors, queries = vectors.where(F.size("x") == size), queries.where(F.size("x") == size)
     chosen = vectors.where(F.pmod(F.xxhash64("id", "x"), F.lit(1 << 20)) < max(1, int((1 << 20) * min(1, sample / rows)))).orderBy("id").limit(2 * sample).select("x").toArrow()
-    index = fit(_matrix(chosen.column("x").combine_chunks(), size), length, lists or max(1, int(min(rows, sample) ** 0.5 / 2))) if chosen.num_rows else Centroids(np.zeros((1, size + 1)), np.zeros((1, 1), int), length)
+    index = fit(_matrix(chosen.column("x").combine_chunks(), size), length, lists or max(1, int(min(rows, sample) ** 0.5 / 2))) if chosen.num_rows else Centroids(np.zeros((1, size + 1)), length)
     shared = spark.sparkContext.broadcast(index)  # at most sqrt(sample) / 2 centres, unless the caller asks for more
 
     def place(held: np.ndarray | None = None):

@@ -1,8 +1,9 @@
 """Delimited files on storage read with Spark's CSV reader, dialect detected per file.
 
-``profile_paths`` builds a path table and reads only the first 10,000 bytes
-of each file, in parallel (``mapInArrow`` with ``pyarrow.fs``), then applies
-the same admission, encoding and delimiter rules as the landing table.
+``profile_paths`` builds a path table and reads each file's first 10,000 bytes
+and its header record, in parallel (``mapInArrow`` with ``pyarrow.fs``).
+Admission and encoding follow the same rules as the landing table; the
+delimiter is the candidate found most in the whole header record.
 ``load_csv_auto`` groups admitted files by (encoding, delimiter, header) and
 runs one ``spark.read.csv`` per group, so every file is read with its own
 dialect and files whose headers list the columns in another order are
@@ -12,8 +13,11 @@ aligned by name, not by position.
 from __future__ import annotations
 
 import functools
+import io
+import itertools
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,14 @@ HEAD_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType()), T.StructField("content", T.BinaryType()),
 ])
 
+HEADER_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("size_bytes", T.LongType()),
+    T.StructField("status", T.StringType()), T.StructField("encoding", T.StringType()),
+    T.StructField("has_bom", T.BooleanType()), T.StructField("delimiter", T.StringType()),
+    T.StructField("record", T.StringType()), T.StructField("line_end", T.StringType()),
+])
+_CODECS = {"UTF-8": "utf-8-sig", "ISO-8859-1": "latin-1", "UTF-16": "utf-16", "UTF-32": "utf-32"}
+
 
 def _fs(path: str):
     import pyarrow.fs as pafs
@@ -75,10 +87,51 @@ def _read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["path", "size_bytes", "modified_at", "content"])
 
 
+def _first_record(lines: Iterable[str], delimiters: str) -> list[str]:
+    """Lines of the first record; a quote at the start of a field opens quoting, and line breaks in it are text."""
+    quoted = re.compile(rf'(?:\A|[{re.escape(delimiters)}])"[^"]*(?:""[^"]*)*("|\Z)')
+    record, still_open = [], ""
+    for line in lines:
+        record.append(line)
+        ends = [m[1] for m in quoted.finditer(still_open + line)] if still_open or len(record) == 1 else []
+        if not ends or ends[-1]:
+            break
+        still_open = '"'
+    return record
+
+
+def _header_record(lines: Iterator[str]) -> tuple[str, str, str]:
+    """Delimiter, text and line end of the header record."""
+    seen = _first_record(lines, "".join(L.DELIMITERS))
+    outside = "".join("".join(seen).split('"')[::2])
+    delimiter = max(L.DELIMITERS, key=outside.count)
+    record = "".join(_first_record(itertools.chain(seen, lines), delimiter))
+    end = "\r\n" if record.endswith("\r\n") else "\n"
+    return delimiter, record.removesuffix(end), end
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        found = []
+        for p, status, encoding in zip(*(b.column(c).to_pylist() for c in ("path", "status", "encoding")), strict=True):
+            if status != L.ADMITTED:
+                found.append((None, None, None))
+                continue
+            fs, rel = _fs(p)
+            with fs.open_input_stream(rel) as f, io.TextIOWrapper(f, _CODECS[encoding], "replace", "\n") as lines:
+                found.append(_header_record(lines))
+        yield pa.RecordBatch.from_arrays(
+            [*b.columns, *(pa.array([x[k] for x in found], pa.string()) for k in range(3))],
+            names=HEADER_SCHEMA.names)
+
+
 def profile_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file: path, size_bytes, status, encoding, has_bom, delimiter, header.
+    """One row per file: path, size_bytes, status, encoding, has_bom, delimiter, header, line_end.
+
+    ``line_end`` is that of the header if names hold line breaks, else null: then the first one in the file tells.
 
-    Only the first 10,000 bytes of each file are read.  Status follows the
+    Each file is read up to the end of its header record, line breaks in quotes
+    included; its encoding is told from the first 10,000 bytes.  Status follows the
     loader's refusal order: missing, empty, unsupported (name not ending in
     .csv, any case), admitted.
     """
@@ -88,20 +141,13 @@ def profile_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     heads = table.repartition(n).mapInArrow(_read_heads, HEAD_SCHEMA)
     status = L.admission_status(F.col("content"), F.col("path"))
     enc, bom = L.detect_encoding(F.col("content"))
-    with L.replacing_decoder(spark):
-        step = heads.select("path", "size_bytes", status.alias("status"), enc.alias("encoding"),
-                            bom.alias("has_bom"), "content")
-        text = step.select("*", L.decode_expr(F.col("content"), F.col("encoding")).alias("__text"))
-    det = L.detect_delimiter(F.col("__text"))
-    line = L.first_line(F.col("__text"))
-    admitted = F.col("status") == L.ADMITTED
-    return text.select(
-        "path", "size_bytes", "status",
-        F.when(admitted, F.col("encoding")).alias("encoding"),
-        F.when(admitted, F.col("has_bom")).alias("has_bom"),
-        F.when(admitted, det["delimiter"]).alias("delimiter"),
-        F.when(admitted, L.split_fields(L.split_records(line, det["delimiter"])[0], det["delimiter"], empty_as_null=False))
-        .alias("header"))
+    admitted = status == L.ADMITTED
+    dialects = heads.select("path", "size_bytes", status.alias("status"), F.when(admitted, enc).alias("encoding"),
+                            F.when(admitted, bom).alias("has_bom"))
+    return dialects.mapInArrow(_read_headers, HEADER_SCHEMA).select(
+        "path", "size_bytes", "status", "encoding", "has_bom", "delimiter",
+        L.split_fields(F.col("record"), F.col("delimiter"), empty_as_null=False).alias("header"),
+        F.when(F.col("record").contains("\n"), F.col("line_end")).alias("line_end"))
 
 
 def spark_charset(encoding: str) -> str:
@@ -111,7 +157,7 @@ def spark_charset(encoding: str) -> str:
 
 def read_delimited(spark: SparkSession, paths: Sequence[str] | str, encoding: str = "UTF-8",
                    sep: str = ",", header: bool = True, schema: T.StructType | str | None = None,
-                   infer_schema: bool = False) -> DataFrame:
+                   infer_schema: bool = False, line_end: str | None = None) -> DataFrame:
     """Read delimited files with one dialect through Spark's CSV reader.
 
     Quoted fields may hold delimiters, doubled quotes and line breaks
@@ -122,6 +168,8 @@ def read_delimited(spark: SparkSession, paths: Sequence[str] | str, encoding: st
          .option("encoding", spark_charset(encoding)).option("escape", '"')
          .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False))
+    if line_end is not None:
+        r = r.option("lineSep", line_end)
     if schema is not None:
         r = r.schema(schema)
     else:
@@ -137,11 +185,11 @@ def load_csv_auto(spark: SparkSession, paths: Sequence[str], infer_schema: bool
     files are left out (see :func:`profile_paths` for their reasons).
     """
     prof = profile_paths(spark, paths).where(F.col("status") == L.ADMITTED)
-    groups = (prof.groupBy("encoding", "delimiter", F.array_join("header", "\u0001").alias("h"))
+    groups = (prof.groupBy("encoding", "delimiter", "line_end", F.array_join("header", "\u0001").alias("h"))
               .agg(F.collect_list("path").alias("paths")).collect())
     if not groups:
         raise ValueError("no admissible delimited file among the given paths")
-    parts = [read_delimited(spark, g["paths"], g["encoding"], g["delimiter"], infer_schema=infer_schema)
+    parts = [read_delimited(spark, g["paths"], g["encoding"], g["delimiter"], infer_schema=infer_schema, line_end=g["line_end"])
              for g in groups]
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
@@ -159,4 +207,4 @@ def load_csv(spark: SparkSession, path: str, infer_schema: bool = True) -> DataF
         raise ValueError(f"empty file: {path}")
     if row["status"] == L.UNSUPPORTED:
         raise ValueError(f"not a .csv file: {path}")
-    return read_delimited(spark, [path], row["encoding"], row["delimiter"], infer_schema=infer_schema)
+    return read_delimited(spark, [path], row["encoding"], row["delimiter"], infer_schema=infer_schema, line_end=row["line_end"])

@@ -49,6 +49,19 @@ def test_reordered_header_aligns_by_name(spark, workdir):
     assert got == [("1", "2"), ("4", "3")]
 
 
+def test_headers_align_by_name_beyond_their_first_bytes_and_lines(spark, workdir):
+    # Made-up wide headers and names with line breaks; only the last columns change places.
+    wide = ",".join(f"column_{k:05}" for k in range(1_000))
+    zeros = ",".join("0" * 1_000)
+    for folder, first, value, sep in (("wide", wide, zeros, ","), ("lines", '"net\nof ""tax"""', "0", ";")):
+        os.makedirs(src := os.path.join(workdir, folder))
+        _write(src, "a.csv", f"{first}{sep}x{sep}y\n{value}{sep}1{sep}2\n".encode())
+        _write(src, "b.csv", f"{first}{sep}y{sep}x\n{value}{sep}4{sep}3\n".encode())
+        _write(src, "c.csv", f"{first}{sep}y{sep}x\r\n{value}{sep}6{sep}5\r\n".encode())
+        got = sorted(tuple(r) for r in D.load_csv_auto(spark, [src]).select("x", "y").collect())
+        assert got == [("1", "2"), ("3", "4"), ("5", "6")], folder
+
+
 def test_guards_in_loader_order(spark, workdir):
     empty_txt = _write(workdir, "e.txt", b"")
     txt = _write(workdir, "t.txt", b"a\n1\n")

@@ -2,7 +2,7 @@
 
 Patterns with checks (ranges, digit counts, the Luhn sum) give spans that always stand. A character tagger
 trained on labelled spans adds those that the patterns miss. All four kinds hold a digit or an ``@``, so
-the tagger reads every stretch of text around such characters, and no other.
+the tagger reads every word with such a character whole, with some text around it, and nothing else.
 
 Positions count characters, ends are exclusive. Null and empty texts hold no spans.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rowgate.llm.tagger import STEP, WINDOW, Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
-#: Characters read on either side of a digit or @.
+#: Characters read on either side of a digit or @, or of the word that holds it.
 AROUND = 24
 Span = tuple[str, int, int]
 
@@ -30,6 +30,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
+_SPACE = re.compile(r"\s")
 
 
 def luhn(digits: str) -> bool:
@@ -56,11 +57,16 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def stretches(text: str) -> list[tuple[int, int]]:
-    """Ranges within AROUND characters of a digit or @, merged where they touch."""
+def stretches(text: str, words: bool = True) -> list[tuple[int, int]]:
+    """Ranges within AROUND characters of a digit or @, or of the ``words`` with one, merged where they touch."""
     found: list[list[int]] = []
-    for m in _SIGN.finditer(text):
-        a, b = max(m.start() - AROUND, 0), min(m.end() + AROUND, len(text))
+    end = 0
+    while m := _SIGN.search(text, end):
+        start, before, end = m.start(), text[end:m.start()], m.end()
+        if words:
+            start -= len(before.rsplit(None, 1)[-1]) if before and not before[-1].isspace() else 0
+            end = space.start() if (space := _SPACE.search(text, end)) else len(text)
+        a, b = max(start - AROUND, 0), min(end + AROUND, len(text))
         if found and a <= found[-1][1]:
             found[-1][1] = b
         else:
@@ -69,8 +75,11 @@ def stretches(text: str) -> list[tuple[int, int]]:
 
 
 def _windows(text: str, spans: list[Span]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Training windows: symbols, and tags (0 none, then first and further characters of each kind)."""
-    for a, b in stretches(text):
+    """Training windows: symbols, and tags (0 none, then first and further characters of each kind).
+
+    They are cut close to digits and @, where the tags are.
+    """
+    for a, b in stretches(text, words=False):
         tags = np.zeros(max(b - a, WINDOW), np.int64)
         for kind, start, end in spans:
             if a <= start and end <= b:

@@ -12,7 +12,7 @@ import sentencepiece
 import tokenizers
 
 from rowgate.llm import decontamination, jaccard_join, personal_data, repeated_text, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
-from rowgate.llm.tagger import SYMBOLS, Tagger
+from rowgate.llm.tagger import SYMBOLS, Tagger, symbols
 from rowgate.session import new_work_dir
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -117,6 +117,19 @@ def test_personal_data_is_found_and_masked(spark):
     assert got == {"a": "Mail <email> or <phone>; host 10.0.0.300, <ip>; card <card>.", "b": None, "c": "", "d": "clean"}
 
 
+def test_tagger_reads_long_addresses_whole():
+    class Words:
+        """Tags every word as an e-mail address."""
+
+        def decode(self, parts):
+            return [np.where(x == symbols(" "), 0, np.where(np.append(symbols(" "), x[:-1]) == symbols(" "), 1, 2)) for x in parts]
+
+    address = "first.second.third.fourth.fifth@ünter-den-langen-namen.der-langen-namen.example"  # made up for the test
+    for text in (address, f"write to {address} or not", f"{'word ' * 20}{address} {'word ' * 20}"):
+        assert [text[a:b] for _, a, b in personal_data.tagged_spans([text], Words())[0]] == [address]
+    assert personal_data.stretches("no sign") == [] and personal_data.stretches("a1 " + " " * 60 + "b@c") == [(0, 26), (39, 66)]
+
+
 def test_tagger_learns_labelled_spans(spark):
     made = [f"{sentence(4)} call 0{rng.randrange(10**9):09d} {sentence(4)}" for _ in range(400)]  # invented numbers no pattern knows
     rows = [(t, [("phone", m.start(), m.end())]) for t in made for m in [re.search("0[0-9]{9}", t)]]

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.llm.skewed_joins import dealt
+
 SPACE = r"\x20\x09-\x0D"
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 #: What the repaired conversation ends in: nothing yet, a system, a user or an assistant turn.
@@ -174,10 +176,9 @@ def examine(turns: DataFrame, conversations: DataFrame | None = None) -> DataFra
     if conversations is not None:
         names = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long")).distinct()
         short = short.unionByName(names, allowMissingColumns=True)
-    # Once dealt by conversation, earlier turns with the same digest are found without moving rows again.
     again = (F.row_number().over(Window.partitionBy("conv_id", "mark").orderBy("turn")) > 1) & (F.col("fault") != "b")
     symbol = F.concat("initial", F.when(F.col("again"), "d").otherwise(F.col("fault")))
-    return (short.repartition("conv_id").withColumn("again", again).sortWithinPartitions("conv_id", "turn", "role", "mark", "again")
+    return (dealt(short.withColumn("again", again), "conv_id").sortWithinPartitions("conv_id", "turn", "role", "mark", "again")
             .select("conv_id", "turn", symbol.alias("symbol")).mapInArrow(_examine, REPORT))
 
 
@@ -198,7 +199,7 @@ def _in_order(turns: DataFrame, report: DataFrame) -> DataFrame:
     """Each conversation's report, then its turns, in the order in which they were examined."""
     both = _marked(turns).withColumn("is_turn", F.lit(True)).unionByName(
         report.select("conv_id", F.lit(False).alias("is_turn"), F.struct(*report.columns[1:]).alias("report")), allowMissingColumns=True)
-    return (both.repartition("conv_id").sortWithinPartitions("conv_id", "is_turn", "turn", "role", "mark")
+    return (dealt(both, "conv_id").sortWithinPartitions("conv_id", "is_turn", "turn", "role", "mark")
             .select("conv_id", "report.*", "role", "text"))
 
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import decontamination, jaccard_join, personal_data, repeated_text, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
+from rowgate.llm import decontamination, jaccard_join, minhash_groups, personal_data, repeated_text, sentencepiece_text, token_counts, token_files, toxicity, url_filter, vector_search
 from rowgate.llm.tagger import Tagger
 from rowgate.session import new_work_dir
 from rowgate.sources.tables import read_table
@@ -110,3 +110,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_text.without_repeats(_documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every document, and whether it is the one that stays."""
+    return minhash_groups.near_copy_groups(_documents(spark, tables_dir))

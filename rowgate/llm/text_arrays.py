@@ -74,12 +74,15 @@ class Words:
     rows: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Iterator[Words]:
-    """Hash every word, chunk by chunk; positions count from the start of ``data``."""
+def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> Iterator[Words]:
+    """Hash every word, chunk by chunk; positions count from the start of ``data``.
+
+    ``is_word`` tells for each byte whether it belongs to words.
+    """
     for first, last in chunks(offsets):
         part = data[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]
-        inside = IS_WORD[part]
+        inside = is_word[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         heads = bounds[:-1][bounds[:-1] < len(part)]

@@ -4,9 +4,10 @@
    least hash. An empty bin takes the value of the first filled one in a random order of its own (optimal
    densification), so any two documents agree in a bin with the probability of their similarity.
 2. Four bins form a band; documents with equal bands share a bucket. Equal sets go on as one.
-3. Each bucket is a star: its members are compared with one centre on the full sets, not with each other. Where
-   this leaves a bucket in several groups, its other members become centres in turn, twice as many each time, and
-   meet only members of other groups. So every two members of a bucket are compared, or known to be connected.
+3. Each bucket is a star: its members are compared on the full sets with one centre, the member that shares most
+   buckets with others, not with each other. This connects nearly all of a group of near copies.
+4. Members that a star leaves apart are compared with members of other groups, inside tasks and once for all their
+   buckets. So every two documents of a bucket are compared, or known to be connected.
 
 A pair at the threshold shares no bucket with a probability of 5e-8. Buckets, copies and stars that hold many rows
 are split over tasks. Words are runs of characters other than white space, A-Z lower-cased; a text of fewer than
@@ -31,8 +32,8 @@ from rowgate.session import new_work_dir
 WORDS, PERCENT = 4, 80
 BIN_BITS, BANDS = 7, 32
 BINS = 1 << BIN_BITS
-#: Parts over which the members of one star are dealt.
-PARTS = 64
+#: Parts over which the members of one star are dealt, and members of a bucket that one side of a task holds.
+PARTS, BLOCK = 64, 512
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, *range(9, 14)]] = False
@@ -114,6 +115,47 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[0][linked]), pa.array(ids[1][linked].astype(np.int64))], names=["a", "b"])
 
 
+def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, runs, begin in _sets(batch.column("text")):
+            length = np.diff(np.append(begin, len(runs)))
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(rows)), batch.column("bands").take(pa.array(rows)), T.binaries(runs, length)], names=["node", "bands", "runs"])
+
+
+def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of a bucket that belong to different groups, one for every two groups they join."""
+    for bucket in T.grouped(batches, "task"):
+        node, group, place, side = (bucket.column(c).to_numpy() for c in ("node", "grp", "place", "side"))
+        crossed = bucket.column("low")[0] != bucket.column("high")[0]
+        sets = [np.frombuffer(x, np.uint64) for x in bucket.column("runs").to_pylist()]
+        bands = np.array(bucket.column("bands").to_pylist(), np.int64)[:, :place[0]]
+        size = np.array([len(x) for x in sets])
+        begin = np.concatenate([[0], np.cumsum(size)[:-1]])
+        known, code = np.unique(np.concatenate(sets), return_inverse=True)
+        group, waiting, flag = group.copy(), np.ones(len(node), bool), np.zeros(len(known), np.int32)
+        labels, counts = np.unique(group, return_counts=True)
+        a, b = [], []
+        for k in np.flatnonzero(group != labels[counts.argmax()]):
+            waiting[k] = False
+            others = waiting & (group != group[k]) & (100 * np.minimum(size, size[k]) >= PERCENT * np.maximum(size, size[k]))
+            if crossed:
+                others &= side != side[k]
+            at = np.flatnonzero(others)
+            at = at[~(bands[at] == bands[k]).any(1)]  # pairs are compared in the first bucket that they share
+            if not len(at):
+                continue
+            own = code[begin[k]:begin[k] + size[k]]
+            flag[own] = 1
+            common = np.add.reduceat(flag[code], begin)[at]
+            flag[own] = 0
+            at = at[100 * common >= PERCENT * (size[at] + size[k] - common)]
+            joined, first = np.unique(group[at], return_index=True)
+            a += [node[k]] * len(first)
+            b += node[at[first]].tolist()
+            group[np.isin(group, joined)] = group[k]
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """n_shingles, component_id (least doc_id of all documents connected by links) and kept for every row."""
     spark = docs.sparkSession
@@ -132,46 +174,38 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.count("*").alias("size")).withColumn("node", F.monotonically_increasing_id()))
     total = nodes.count()
 
-    members = nodes.select(F.explode("bands").alias("band"), "node", "n")
+    members = nodes.select(F.posexplode("bands").alias("place", "band"), "node", "n")
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    open_members = kept(meet(members, shared, ["band"], total).select("band", "node", "n", F.col("node").alias("grp")))
-    wanted = open_members.select("node").distinct().join(nodes.select("node", "of.*"), "node")
-    texts = kept(docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id) & (docs.text_hash == wanted.text_hash)).select("node", "text"))
-
-    groups, compared, turn = None, None, 0
-    while not open_members.isEmpty():
-        part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << turn))
-        centres = open_members.groupBy("band", part.alias("part")).agg(F.min(F.struct("node", "n", "grp")).alias("centre"))
-        stars = centres.groupBy("band").agg(F.collect_list("centre").alias("centres")).join(open_members.groupBy("band").agg(F.count("*").alias("size")), "band")
-        met = meet(open_members, stars, ["band"], total).select("node", "n", "grp", F.explode("centres").alias("c"))
-        pairs = met.where("grp <> c.grp AND 100 * least(n, c.n) >= 80 * greatest(n, c.n)").select(
-            F.least("node", "c.node").alias("centre"), F.greatest("node", "c.node").alias("member")).distinct()
-        pairs = kept(pairs if compared is None else pairs.join(compared, ["centre", "member"], "left_anti"))
-        compared = pairs if compared is None else compared.union(pairs)
-
-        parted = pairs.withColumn("part", F.pmod(F.xxhash64("member"), F.lit(PARTS)))
-        rows = (parted.join(texts.withColumnRenamed("node", "member"), "member")
-                .unionByName(parted.select("centre", "part").distinct().join(texts.withColumnRenamed("node", "centre"), "centre"), allowMissingColumns=True))
-        links = (dealt(rows.select("centre", "part", "member", "text"), "centre", "part").sortWithinPartitions("centre", "part", "member")
-                 .mapInArrow(_confirm, "a long, b long"))
-        groups = kept(component_labels(links if groups is None else links.union(groups.select("node", "component"))))
-
-        # Centres have met all members of their bucket; buckets whose other members are connected are done.
-        used = centres.select("band", F.col("centre.node").alias("node"))
-        rest = (open_members.drop("grp").join(used, ["band", "node"], "left_anti").join(groups, "node", "left")
-                .select("band", "node", "n", F.coalesce("component", "node").alias("grp")))
-        rest = kept(rest)
-        apart = rest.groupBy("band").agg(F.count("*").alias("size"), F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("band", "size")
-        open_members = kept(meet(rest, apart, ["band"], total).drop("size"))
-        turn += 1
-
-    named = nodes.select(*copy, "size", "node", "least")
-    if groups is not None:
-        named = named.join(groups, "node", "left")
-        named = named.withColumn("component", F.coalesce("component", "node"))
-        named = named.join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-    else:
-        named = named.withColumn("component_id", F.col("least"))
+    members = kept(meet(members, shared, ["band"], total))
+    wanted = members.groupBy("node").agg(F.sum("size").alias("met"))
+    of = nodes.select("node", "bands", "of.*").join(wanted, "node")
+    texts = kept(docs.join(of, docs.doc_id.eqNullSafe(of.doc_id) & (docs.text_hash == of.text_hash)).select("node", "bands", "text"))
+
+    centres = members.join(wanted, "node").groupBy("band").agg(
+        F.max(F.struct("met", (-F.col("node")).alias("least"), "n")).alias("c"), F.first("size").alias("size")).select("band", (-F.col("c.least")).alias("centre"), F.col("c.n").alias("m"), "size")
+    centres = kept(centres)
+    pairs = (meet(members.drop("size"), centres, ["band"], total).where(f"node <> centre AND 100 * least(n, m) >= {PERCENT} * greatest(n, m)")
+             .select("centre", F.col("node").alias("member"), F.pmod(F.xxhash64("node"), F.lit(PARTS)).alias("part")).distinct())
+    pairs = kept(pairs)
+    rows = pairs.join(texts.select(F.col("node").alias("member"), "text"), "member").unionByName(
+        pairs.select("centre", "part").distinct().join(texts.select(F.col("node").alias("centre"), "text"), "centre"), allowMissingColumns=True)
+    links = dealt(rows.select("centre", "part", "member", "text"), "centre", "part").sortWithinPartitions("centre", "part", "member").mapInArrow(_confirm, "a long, b long")
+    groups = kept(component_labels(links))
+
+    # Centres have met all members of their buckets; buckets whose other members are connected are done.
+    rest = (members.select("band", "place", "node").join(centres.select("band", F.col("centre").alias("node")), ["band", "node"], "left_anti")
+            .join(groups, "node", "left").select("band", "place", "node", F.coalesce("component", "node").alias("grp")))
+    rest = kept(rest)
+    apart = rest.groupBy("band").agg(F.count("*").alias("size"), F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("band", "size")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    rest = kept(meet(rest, apart, ["band"], total).select("*", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+                .select("band", "place", "node", "grp", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+    sets = texts.join(rest.select("node").distinct(), "node").mapInArrow(_as_sets, "node long, bands array<long>, runs binary")
+    tasks = dealt(rest.join(sets, "node").withColumn("task", F.xxhash64("band", "low", "high")), "task").sortWithinPartitions("task")
+    groups = kept(component_labels(tasks.mapInArrow(_link_groups, "a long, b long").union(groups.select("node", "component"))))
+
+    named = nodes.select(*copy, "size", "node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = named.join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     found = meet(sketches.where("copy1 IS NOT NULL"), named.select(*copy, "size", "component_id"), copy, total)
     out = found.select("doc_id", "n_shingles", "component_id").unionByName(
         sketches.where("copy1 IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

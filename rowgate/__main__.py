@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rowgate.jobs import analytics, checks, landing, publish, reports, streams
+from rowgate.jobs import analytics, checks, exports, landing, publish, reports, streams
 
-MODULES = (checks, reports, landing, publish, streams, analytics)
+MODULES = (checks, reports, landing, publish, streams, analytics, exports)
 
 
 def find_job(name: str):

@@ -10,6 +10,7 @@ elsewhere.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,19 @@ def jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     J.write_table(spark, stale, target)
     run = classic.validate_quarantine_publish(spark, _lines(spark, tables_dir),
                                               new_work_dir(spark, "quarantine"), target)
-    return _kept(spark, J.read_table(spark, target).select(*run.good.columns), target)
+    back = J.read_table(spark, target, partition_column="batch_id", num_partitions=spark.sparkContext.defaultParallelism)
+    return _kept(spark, back.select(*run.good.columns), target)
+
+
+def publish_named_schema(spark: SparkSession, tables_dir: str, schema: str = "sales") -> DataFrame:
+    """Publish good lines and both registries into a schema of their own, and describe it from the database."""
+    target = _derby()
+    J.create_schema(spark, target, schema)
+    good = V.split_compat(_lines(spark, tables_dir), R.sales_checks()).good
+    tables = {"invoice_lines": good, "stores": read_table(spark, tables_dir, "stores"), "products": read_table(spark, tables_dir, "products")}
+    for name, rows in tables.items():
+        J.write_table(spark, rows, replace(target, table=f"{schema}.{name}"))
+    return _kept(spark, J.describe_schema(spark, target, schema, list(tables)), target)
 
 
 def jdbc_list_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ from rowgate.functions import rules as R
 from rowgate.functions.text import clean_text
 from rowgate.functions.values import point_parts, sale_day, sale_day_status
 from rowgate.operators import batches as B
+from rowgate.operators import drift
 from rowgate.operators import duplicates as D
 from rowgate.operators import profile as P
 from rowgate.operators import registry as G
 from rowgate.operators import validate as V
 from rowgate.schema import FEED_NAMES
+from rowgate.session import new_work_dir
+from rowgate.sources.parquet_sink import write_parquet
 from rowgate.sources.tables import read_table
 
 
@@ -180,3 +183,31 @@ def bad_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          F.sum("__n").cast("bigint").alias("lines"),
                                          F.sum("__bad").cast("bigint").alias("bad_lines"))
     return out.select("*", (F.col("bad_lines") / F.col("lines")).alias("bad_share"))
+
+
+def monthly_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift of every feed column's values between months of arrival."""
+    return drift.monthly_drift(_t(spark, tables_dir, "invoice_lines"), FEED_NAMES)
+
+
+def unknown_number_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.unknown_number_repair(*[_t(spark, tables_dir, t) for t in ("invoice_lines", "stores", "products")])
+
+
+def published_vs_registry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean-up work per store among the lines that the classic run publishes."""
+    good = V.split_compat(_t(spark, tables_dir, "invoice_lines"), R.sales_checks()).good
+    return G.registry_differences(good, _t(spark, tables_dir, "stores"))
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strictly quarantined lines that registry and date repairs help, with the rules concerned."""
+    return G.quarantine_replay(V.tag(_t(spark, tables_dir, "invoice_lines"), R.sales_strict_rules()), _t(spark, tables_dir, "stores"))
+
+
+def monthly_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly sales of strictly good lines as a table that replaces the earlier one; return it."""
+    good = V.split_strict(_t(spark, tables_dir, "invoice_lines"), R.sales_strict_rules()).good
+    path = new_work_dir(spark, "monthly_sales")
+    write_parquet(G.monthly_sales(good, _t(spark, tables_dir, "stores"), _t(spark, tables_dir, "products")), path)
+    return spark.read.parquet(path)

@@ -8,10 +8,13 @@ measured size is under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.text import compare_key
+from rowgate.functions.text import clean_text, compare_key
+from rowgate.functions.values import iso_day, sale_day
 
 
 def unknown_keys(lines: DataFrame, registry: DataFrame, key: str) -> DataFrame:
@@ -94,3 +97,76 @@ def product_price_drift(lines: DataFrame, products: DataFrame, tolerance: float
         F.first("registry_price").alias("registry_price"),
         F.min(p).alias("min_line_price"), F.max(p).alias("max_line_price"))
     return out.where(F.col("drifted_lines") > 0)
+
+
+def _match_key(df: DataFrame, column: str) -> Column:
+    """Cleaned text with case ignored, or the number as it is."""
+    return F.lower(clean_text(F.col(column))) if df.schema[column].dataType.simpleString() == "string" else F.col(column).cast("double")
+
+
+def matched_numbers(lines: DataFrame, registry: DataFrame, number: str, details: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the registry number whose details equal the line's, where its own is null or unregistered.
+
+    Only a single registry row counts as a match, and nulls match nothing. ``<number>_known`` says whether the
+    line's own number is registered. Texts compare cleaned and without case, numbers by value.
+    """
+    keys = [f"__{c}" for c in details]
+    known = registry.select(F.col(number).alias("__number")).where("__number IS NOT NULL").distinct().withColumn(f"{number}_known", F.lit(True))
+    found = (registry.select(F.col(number).alias(out), *[_match_key(registry, c).alias(k) for c, k in zip(details, keys)]).dropna(subset=keys)
+             .groupBy(*keys).agg(F.first(out).alias(out), F.count("*").alias("__rows")).where("__rows = 1").drop("__rows"))
+    marked = lines.join(known, lines[number] == known["__number"], "left").drop("__number").fillna(False, [f"{number}_known"])
+    keyed = marked.select("*", *[F.when(~F.col(f"{number}_known"), _match_key(lines, c)).alias(k) for c, k in zip(details, keys)])
+    return keyed.join(found, keys, "left").drop(*keys)
+
+
+def unknown_number_repair(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines whose store or item the registries don't know, with the numbers that their printed details name."""
+    out = matched_numbers(lines, stores, "store_number", ["store_name", "address", "city"], "matched_store_number")
+    out = matched_numbers(out, products, "item_number", ["item_description", "vendor_number", "pack", "bottle_volume_ml"], "matched_item_number")
+    return out.where("NOT store_number_known OR NOT item_number_known").select(*lines.columns, "matched_store_number", "matched_item_number")
+
+
+def registry_differences(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per registered store: lines, and those whose name, address or city differ from the registry once cleaned.
+
+    Null equals null and differs from every text; case counts except in cities. Lines are reduced to distinct
+    prints of a store before any text is cleaned.
+    """
+    names = ["store_name", "address", "city"]
+    clean = lambda c: clean_text(F.col(c), upper=c == "city")
+    prints = lines.groupBy("store_number", *names).agg(F.count("*").alias("__n")).select("store_number", "__n", *[clean(c).alias(c) for c in names])
+    registered = stores.select("store_number", *[clean(c).alias(f"__{c}") for c in names])
+    differs = {c: ~F.col(c).eqNullSafe(F.col(f"__{c}")) for c in names}
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("bigint")
+    return prints.join(registered, "store_number").groupBy("store_number").agg(
+        F.sum("__n").cast("bigint").alias("lines"), total(differs["store_name"]).alias("name_differs"), total(differs["address"]).alias("address_differs"),
+        total(differs["city"]).alias("city_differs"), total(differs["store_name"] | differs["address"] | differs["city"]).alias("lines_to_clean"))
+
+
+def quarantine_replay(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Quarantined lines that pass a rule they broke, once the registry fills locations and US dates are read.
+
+    ``lines`` carry failed_rules, which splits into passed_rules and remaining_rules. Dates accepted only now are
+    rewritten as yyyy-MM-dd.
+    """
+    filled = store_location_fill(lines.where(F.size("failed_rules") > 0), stores).drop("location_source")
+    day = sale_day(F.col("date"))
+    fixed = F.array_compact(F.array(F.when(F.col("store_location").isNotNull(), "check_store_location"), F.when(day.isNotNull(), "check_date_format")))
+    rewritten = F.when(F.array_contains("failed_rules", "check_date_format") & day.isNotNull(), day.cast("string")).otherwise(F.col("date"))
+    out = filled.select("*", F.array_intersect("failed_rules", fixed).alias("passed_rules"), F.array_except("failed_rules", fixed).alias("remaining_rules"))
+    return out.where(F.size("passed_rules") > 0).withColumn("date", rewritten).drop("failed_rules")
+
+
+def monthly_sales(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, stores, bottles, sales and liters by sale month, registered county and registered category.
+
+    Lines are summed per store and item first, so the registries meet few rows. Names that a registry lacks are null.
+    """
+    present = lambda c: F.coalesce(F.sum(F.when(~F.isnan(c), F.col(c))), F.lit(0.0))
+    small = lines.groupBy(F.trunc(iso_day(F.col("date")), "month").alias("sale_month"), "store_number", "item_number").agg(
+        F.count("*").alias("lines"), F.sum("bottles_sold").alias("bottles"), present("sale_dollars").alias("sales"), present("volume_sold_liters").alias("liters"))
+    named = small.join(stores.select("store_number", "county"), "store_number", "left").join(products.select("item_number", "category_name"), "item_number", "left")
+    keys = ["sale_month", "county", "category_name"]
+    sums = lambda: [F.sum("lines").alias("lines"), F.coalesce(F.sum("bottles"), F.lit(0)).alias("bottles"), F.sum("sales").alias("sales"), F.sum("liters").alias("liters")]
+    per_store = named.groupBy(*keys, "store_number").agg(*sums())
+    return per_store.groupBy(*keys).agg(*sums(), F.count("store_number").alias("stores")).select(*keys, "lines", "stores", "bottles", "sales", "liters")

@@ -141,3 +141,27 @@ def test_partitioned_read_back_returns_every_row(spark, sf0001):
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == lines.count()
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def test_failed_publish_leaves_the_old_table(spark):
+    t = _derby("KEPT")
+    J.write_table(spark, _rows(spark, ["old"]), t)
+    breaks = spark.range(50).select(F.when(F.col("id") < 49, "new").otherwise(F.raise_error(F.lit("made to fail"))).alias("v"))
+    with pytest.raises(Exception, match="made to fail"):
+        J.write_table(spark, breaks, t)
+    assert [r[0] for r in J.read_table(spark, t).collect()] == ["old"]
+
+
+def test_tables_in_a_named_schema(spark):
+    from dataclasses import replace
+
+    base = _derby("lines")
+    J.write_table(spark, _rows(spark, ["default schema"]), base)
+    for _ in range(2):
+        J.create_schema(spark, base, "extra")
+        own = replace(base, table="extra.lines")
+        J.write_table(spark, spark.createDataFrame([("a", 1), ("b", 2)], "v string, Amount int"), own)
+        got = sorted(tuple(r) for r in J.describe_schema(spark, base, "extra", ["lines"]).collect())
+        assert [(r[0], r[1], r[2], r[4]) for r in got] == [("lines", 1, "v", 2), ("lines", 2, "amount", 2)]
+        assert [r[0] for r in J.list_tables(spark, base, "extra").collect()] == ["LINES"]
+    assert [r[0] for r in J.read_table(spark, base).collect()] == ["default schema"]

@@ -119,15 +119,13 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good and bad row counts of the classic split."""
-    s = V.split_compat(_lines(spark, tables_dir), R.sales_checks())
-    return I.side_counts(s.good, s.bad)
+    return V.compat_counts(_lines(spark, tables_dir), R.sales_checks())
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input, good, bad and lost rows under both routing policies."""
     df = _lines(spark, tables_dir)
-    s = V.split_compat(df, R.sales_checks())
-    compat = I.side_counts(s.good, s.bad).withColumn("policy", F.lit("compat"))
+    compat = V.compat_counts(df, R.sales_checks()).withColumn("policy", F.lit("compat"))
     tagged = V.tag(df, R.sales_strict_rules())
     strict = tagged.agg(F.count_if(F.size(V.FAILED) == 0).cast("bigint").alias("good_rows"),
                         F.count_if(F.size(V.FAILED) > 0).cast("bigint").alias("bad_rows")

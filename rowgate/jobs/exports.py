@@ -25,3 +25,8 @@ def export_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export records that never arrived, or only with other values."""
     return backfill.export_differences(spark, read_table(spark, tables_dir, "export_files"), read_table(spark, tables_dir, "invoice_lines"))
+
+
+def export_table_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all exports as one table with inferred column types, and describe it."""
+    return backfill.load_typed(spark, read_table(spark, tables_dir, "export_files"), new_work_dir(spark, "export_table"))

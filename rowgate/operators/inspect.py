@@ -28,11 +28,3 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
         T.StructField("nullable", T.BooleanType(), False),
     ])
     return spark.createDataFrame(rows, schema)
-
-
-def side_counts(good: DataFrame, bad: DataFrame) -> DataFrame:
-    """One row: good_rows and bad_rows."""
-    g = good.agg(F.count(F.lit(1)).alias("good_rows"))
-    b = bad.agg(F.count(F.lit(1)).alias("bad_rows"))
-    return g.join(b, how="inner", on=F.lit(True)).select(
-        F.col("good_rows").cast("bigint"), F.col("bad_rows").cast("bigint"))

@@ -100,10 +100,11 @@ def approx_repeated_keys(df: DataFrame, key: str, lg_k: int = 16) -> DataFrame:
     """Exact rows, estimated distinct non-null keys, estimated surplus copies.
 
     Keys are never shuffled: each task builds an HLL sketch (``lg_k`` 16, about
-    0.4% relative standard error) and only sketches are merged.
+    0.4% relative standard error) and only sketches are merged.  Each key gets a
+    prefix, as the sketch ignores empty strings.
     """
     one = df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col(key)).alias("__keyed"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key).cast("string"), lg_k)).alias("__d"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(key).cast("string")), lg_k)).alias("__d"))
     return one.select(F.col("rows").cast("bigint"),
                       F.col("__d").cast("double").alias("approx_distinct_keys"),
                       (F.col("__keyed") - F.col("__d")).cast("double").alias("approx_repeated_rows"))

@@ -66,25 +66,26 @@ def tag(df: DataFrame, rules: Sequence[Rule], column: str = FAILED) -> DataFrame
 def report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule in declared order: ordinal, rule, checked_rows, violations, passed.
 
-    Row-local rules share one aggregate over one scan.  Each uniqueness rule
-    counts its keys in a partial aggregate; only per-key counts are shuffled.
+    All rules share one scan.  With a uniqueness rule, rows are counted per key, and each key carries its
+    row-local violations, so only per-key counts are shuffled; a further uniqueness rule takes a scan of its own.
     An empty input passes every rule with zero counts.
     """
-    parts: list[DataFrame] = []
     local = [(i, r) for i, r in enumerate(rules, start=1) if not r.is_unique]
-    if local:
-        aggs = [F.count(F.lit(1)).alias("__n")]
-        aggs += [F.count_if(r.violation).alias(f"__v{i}") for i, r in local]
-        one = df.agg(*aggs)
-        rows = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(r.name).alias("rule"),
-                                  F.col("__n").alias("checked_rows"),
-                                  F.col(f"__v{i}").alias("violations")) for i, r in local])
-        parts.append(one.select(F.inline(rows)))
-    for i, r in enumerate(rules, start=1):
-        if r.is_unique:
-            parts.append(_unique_summary(df, r).select(
-                F.lit(i).alias("ordinal"), F.lit(r.name).alias("rule"),
-                "checked_rows", "violations"))
+    unique = [(i, r) for i, r in enumerate(rules, start=1) if r.is_unique]
+    counts = [F.count(F.lit(1)).alias("__n"), *[F.count_if(r.violation).alias(f"__v{i}") for i, r in local]]
+    if unique:
+        i, first = unique[0]
+        per_key = df.groupBy(*first.unique_key).agg(*counts)
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        one = per_key.agg(total("__n").alias("__n"), *[total(f"__v{k}").alias(f"__v{k}") for k, _ in local],
+                          total(F.when(_repeated(first, "__n"), F.col("__n"))).alias(f"__v{i}"))
+    else:
+        one = df.agg(*counts)
+    rows = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(r.name).alias("rule"), F.col("__n").alias("checked_rows"),
+                              F.col(f"__v{i}").alias("violations")) for i, r in local + unique[:1]])
+    parts = [one.select(F.inline(rows))]
+    for i, r in unique[1:]:
+        parts.append(_unique_summary(df, r).select(F.lit(i).alias("ordinal"), F.lit(r.name).alias("rule"), "checked_rows", "violations"))
     out = functools.reduce(DataFrame.unionByName, parts)
     return out.select(F.col("ordinal").cast("int"), "rule",
                       F.col("checked_rows").cast("bigint"),
@@ -92,12 +93,16 @@ def report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                       (F.col("violations") == 0).alias("passed")).orderBy("ordinal")
 
 
+def _repeated(rule: Rule, count: str) -> Column:
+    """Whether a key without nulls is on more than one row."""
+    nonnull = functools.reduce(operator.and_, [F.col(k).isNotNull() for k in rule.unique_key])
+    return nonnull & (F.col(count) > 1)
+
+
 def _unique_summary(df: DataFrame, rule: Rule) -> DataFrame:
     """checked_rows, violations and repeated_keys of one uniqueness rule."""
-    key = list(rule.unique_key)
-    nonnull = functools.reduce(operator.and_, [F.col(k).isNotNull() for k in key])
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__c"))
-    rep = nonnull & (F.col("__c") > 1)
+    per_key = df.groupBy(*rule.unique_key).agg(F.count(F.lit(1)).alias("__c"))
+    rep = _repeated(rule, "__c")
     return per_key.agg(
         F.coalesce(F.sum("__c"), F.lit(0)).cast("bigint").alias("checked_rows"),
         F.coalesce(F.sum(F.when(rep, F.col("__c"))), F.lit(0)).cast("bigint").alias("violations"),
@@ -177,6 +182,21 @@ def split_compat(df: DataFrame, rules: Sequence[Rule],
     return Split(except_distinct(df, cond), df.where(cond), v)
 
 
+def compat_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """good_rows and bad_rows of :func:`split_compat`.
+
+    The distinct good rows carry how often they occur, so the bad side is what they leave of all rows and needs
+    no scan of its own.
+    """
+    rows = report(df, rules).select("rule", "passed", "checked_rows").collect()
+    total = F.lit(rows[0]["checked_rows"] if rows else df.count()).cast("bigint")
+    failed = {r["rule"] for r in rows if not r["passed"]}
+    if not failed:
+        return df.sparkSession.range(1).select(total.alias("good_rows"), F.lit(0).cast("bigint").alias("bad_rows"))
+    good = df.where(~routing_condition([r for r in rules if r.name in failed])).groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+    return good.agg(F.count("*").alias("good_rows"), (total - F.coalesce(F.sum("__copies"), F.lit(0))).alias("bad_rows"))
+
+
 def split_strict(df: DataFrame, rules: Sequence[Rule], column: str = FAILED) -> Split:
     """Every row breaking any rule is bad (tagged with its reasons); no row is lost."""
     tagged = tag(df, rules, column)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rowgate.operators import landing_reports as LR
 from rowgate.operators import validate as V
+from rowgate.operators.inference import TYPES, column_type_counts, narrowest_type, typed
+from rowgate.operators.profile import column_profile
 from rowgate.plans import landing_run as LP
 from rowgate.schema import FEED_COLUMNS, FEED_NAMES
 from rowgate.session import new_work_dir
@@ -54,8 +56,8 @@ def backfill_exports(spark: SparkSession, files: DataFrame, published_path: str,
         log.warning("%d files not loaded: %s", r["count"], r["status"])
     chunks = _kept(spark, line_files.cut_files(files), "export-chunks")
     raw = line_files.records(chunks)
-    typed = _kept(spark, LR.typed_lines(raw.select("*", F.struct(*FEED_NAMES).alias(LP.RAW)), keep=("file_id", "record_no", LP.RAW)), "export-lines")
-    tagged = V.tag(typed, LP.landing_rules())
+    cast = _kept(spark, LR.typed_lines(raw.select("*", F.struct(*FEED_NAMES).alias(LP.RAW)), keep=("file_id", "record_no", LP.RAW)), "export-lines")
+    tagged = V.tag(cast, LP.landing_rules())
 
     write_parquet(LP.quarantine_lines(tagged), quarantine_path)
     published = spark.read.parquet(published_path)
@@ -78,6 +80,28 @@ def backfill_exports(spark: SparkSession, files: DataFrame, published_path: str,
     return Backfill(report, total)
 
 
+def load_typed(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
+    """Write all records of ``files`` as one table at ``path``, each column typed by its values in all files.
+
+    Returns per feed column: position, column_name, column_type, non_null, distinct_values and deviating_files, the
+    files whose own values alone would give another type. No value is lost to its column's type.
+    """
+    refused = _kept(spark, L.admission(files).where(F.col("status") != L.ADMITTED), "refused-files")
+    log.warning("%d files not loaded, with reasons in %s", refused.count(), refused.inputFiles()[:1])
+    raw = _kept(spark, line_files.records(line_files.cut_files(files)), "export-text")
+    per_file = _kept(spark, column_type_counts(raw, FEED_NAMES, ["file_id"]), "export-types")
+    overall = per_file.groupBy("place").agg(*[F.sum(c).alias(c) for c in ("values", *TYPES)]).select("place", narrowest_type().alias("column_type"))
+    types = {FEED_NAMES[r["place"]]: r["column_type"] for r in overall.collect()}  # one per column
+    typed(raw, types).write.parquet(path)
+
+    deviating = (per_file.select("place", narrowest_type().alias("own")).join(overall, "place").groupBy("place")
+                 .agg(F.count_if(F.col("own") != F.col("column_type")).alias("deviating_files")))
+    names = spark.createDataFrame([(k, types.get(n, "string")) for k, n in enumerate(FEED_NAMES)], "place int, column_type string")
+    profile = column_profile(spark.read.parquet(path).select(*FEED_NAMES))
+    return profile.join(names.join(deviating, "place", "left"), F.col("position") == F.col("place") + 1).select(
+        "position", "column_name", "column_type", "non_null", "distinct_values", F.coalesce("deviating_files", F.lit(0)).cast("bigint").alias("deviating_files"))
+
+
 # ---------------------------------------------------------------------------
 # Differences between exports and received lines
 # ---------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowgate.operators.inference import infer_columns
 from rowgate.sources import landing as L
 
 HEAD_SCHEMA = T.StructType([
@@ -157,16 +158,18 @@ def spark_charset(encoding: str) -> str:
 
 def read_delimited(spark: SparkSession, paths: Sequence[str] | str, encoding: str = "UTF-8",
                    sep: str = ",", header: bool = True, schema: T.StructType | str | None = None,
-                   infer_schema: bool = False, line_end: str | None = None) -> DataFrame:
+                   infer_schema: bool = False, line_end: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read delimited files with one dialect through Spark's CSV reader.
 
     Quoted fields may hold delimiters, doubled quotes and line breaks
     (``escape='"'``, ``multiLine``).  Values keep their white space.  Pass a
     ``schema`` to skip inference, or ``infer_schema=True`` for a typed read.
+    With ``multi_line=False`` every line is a record, and Spark reads one large
+    file in many tasks.
     """
     r = (spark.read.option("header", header).option("sep", sep)
          .option("encoding", spark_charset(encoding)).option("escape", '"')
-         .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+         .option("multiLine", multi_line).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False))
     if line_end is not None:
         r = r.option("lineSep", line_end)
@@ -177,21 +180,38 @@ def read_delimited(spark: SparkSession, paths: Sequence[str] | str, encoding: st
     return r.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
-def load_csv_auto(spark: SparkSession, paths: Sequence[str], infer_schema: bool = False) -> DataFrame:
+def _has_records_over_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether some line holds an odd number of quotes, as it does where a quoted field goes on in the next line."""
+    lines = spark.read.text(list(paths))
+    return not lines.where(F.length("value") % 2 != F.length(F.replace("value", F.lit('"'), F.lit(""))) % 2).isEmpty()
+
+
+def load_csv_auto(spark: SparkSession, paths: Sequence[str], infer_schema: bool = False, multi_line: bool | None = None,
+                  large_bytes: int = 128 << 20) -> DataFrame:
     """Every admitted file read with its detected dialect, aligned by header name.
 
     Files sharing (encoding, delimiter, header) are read together; groups are
     combined by column name, columns missing from a group are null.  Refused
     files are left out (see :func:`profile_paths` for their reasons).
+    ``infer_schema`` gives each column one type that holds its values in all files.
+
+    ``multi_line`` says whether quoted fields hold line breaks. By default files
+    above ``large_bytes`` are scanned for them, in parallel, and read in many
+    tasks if there are none; smaller files need one task anyway.
     """
     prof = profile_paths(spark, paths).where(F.col("status") == L.ADMITTED)
-    groups = (prof.groupBy("encoding", "delimiter", "line_end", F.array_join("header", "\u0001").alias("h"))
+    # Only encodings whose line ends are single bytes can be split.
+    large = (F.col("size_bytes") > large_bytes) & F.col("encoding").isin("UTF-8", "ISO-8859-1") & F.col("line_end").isNull()
+    groups = (prof.groupBy("encoding", "delimiter", "line_end", large.alias("large"), F.array_join("header", "\u0001").alias("h"))
               .agg(F.collect_list("path").alias("paths")).collect())
     if not groups:
         raise ValueError("no admissible delimited file among the given paths")
-    parts = [read_delimited(spark, g["paths"], g["encoding"], g["delimiter"], infer_schema=infer_schema, line_end=g["line_end"])
-             for g in groups]
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def read(g) -> DataFrame:
+        over_lines = multi_line if multi_line is not None else not g["large"] or _has_records_over_lines(spark, g["paths"])
+        return read_delimited(spark, g["paths"], g["encoding"], g["delimiter"], line_end=g["line_end"], multi_line=over_lines)
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read, groups))
+    return infer_columns(rows) if infer_schema else rows
 
 
 def load_csv(spark: SparkSession, path: str, infer_schema: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowgate.sources import delimited as D
 
@@ -103,3 +104,26 @@ def test_run_from_files_end_to_end(spark, workdir):
     assert run.quarantined == 1 and run.published == 3
     assert sorted(r[0] for r in J.read_table(spark, target).select("invoice_and_item_number").collect()) == [
         "A", "C", "C"]
+
+
+def test_one_type_for_all_files(spark, workdir):
+    _write(workdir, "a.csv", b"k,n,d,x\n1,1,2021-01-02,1\n2,,2021-01-03,\n")
+    _write(workdir, "b.csv", b"k;n;d;e\nabc;2.5;2021-02-03;\n")
+    df = D.load_csv_auto(spark, [workdir], infer_schema=True)
+    assert dict(df.dtypes) == {"k": "string", "n": "double", "d": "date", "x": "int", "e": "string"}
+    assert sorted((r.k, r.n) for r in df.where("n IS NOT NULL").collect()) == [("1", 1.0), ("abc", 2.5)]
+
+
+def test_large_files_are_read_in_many_tasks_unless_records_span_lines(spark, workdir):
+    for name, last, tasks in (("plain", '9,"a, ""b"""\r\n', 3), ("breaks", '9,"a\nb"\r\n', 1)):
+        os.makedirs(src := os.path.join(workdir, name))
+        _write(src, "big.csv", b"\xef\xbb\xbfk,v\r\n" + b"".join(b"%d,text\r\n" % k for k in range(60_000)) + last.encode())
+        old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        try:
+            df = D.load_csv_auto(spark, [src], large_bytes=100_000)
+            assert df.select(F.spark_partition_id()).distinct().count() >= tasks
+            assert (df.select(F.spark_partition_id()).distinct().count() == 1) == (tasks == 1)
+            assert df.columns == ["k", "v"] and df.count() == 60_001 and df.where("v = 'text'").count() == 60_000
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)

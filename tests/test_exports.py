@@ -91,3 +91,15 @@ def test_differences_are_told_by_column(spark):
     files = spark.createDataFrame([(1, "a.csv", export([*rows, rows[3]]).encode())], FILES)
     got = {r.record_no: (r.status, r.different_columns) for r in backfill.export_differences(spark, files, spark.createDataFrame(lines, landing_schema())).collect()}
     assert got == {3: ("different", []), 4: ("different", ["city", "zip_code", "pack"]), 5: ("missing", []), 7: ("different", ["city", "zip_code", "pack"])}
+
+
+def test_column_types_hold_the_values_of_all_files(spark, workdir):
+    a = [record("INV-1", pack="1", zip_code="5", county_number="x"), record("INV-2", pack="2", zip_code="", city="7")]
+    b = [record("INV-3", pack="2.0", zip_code="NaN", city=""), record("INV-3", pack="N/A", zip_code="-0", city="")]
+    files = spark.createDataFrame([(1, "a.csv", export(a).encode()), (2, "b.csv", export(b, ";").encode()), (3, "c.txt", b"x")], FILES)
+    path = os.path.join(workdir, "table")
+    got = {r.column_name: tuple(r) for r in backfill.load_typed(spark, files, path).collect()}
+    assert [got[n][0] for n in FEED_NAMES] == list(range(1, 25))
+    assert got["pack"][2:] == ("string", 4, 4, 1) and got["zip_code"][2:] == ("double", 3, 3, 1)
+    assert got["city"][2:] == ("string", 2, 2, 0) and got["date"][2:] == ("date", 4, 1, 0) and got["store_number"][2:] == ("int", 4, 1, 0)
+    assert spark.read.parquet(path).count() == 4 and dict(spark.read.parquet(path).dtypes)["county_number"] == "string"

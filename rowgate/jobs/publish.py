@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions import rules as R
 from rowgate.operators import validate as V
-from rowgate.plans import classic, landing_run, monthly, upsert
+from rowgate.plans import classic, history, landing_run, monthly, upsert
 from rowgate.schema import LINE_NAMES
 from rowgate.session import new_work_dir
 from rowgate.sources import jdbc as J
@@ -184,3 +184,17 @@ def incremental_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = upsert.pending_batches(spark, batches, state).count()
     per_run = max(1, -(-n // 4))
     return upsert.apply_all(spark, lines, batches, state, batches_per_run=per_run).select(*LINE_NAMES)
+
+
+def line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each line, from a history that committed batches extend in a few runs."""
+    state = new_work_dir(spark, "line_history")
+    batches = read_table(spark, tables_dir, "load_batches")
+    per_run = max(1, -(-upsert.pending_batches(spark, batches, state).count() // 3))
+    return history.build(spark, _lines(spark, tables_dir), batches, state, per_run)
+
+
+def monthly_sales_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales as they stood at the close of every later month."""
+    versions = history.build(spark, _lines(spark, tables_dir), read_table(spark, tables_dir, "load_batches"), new_work_dir(spark, "line_history"))
+    return history.restated_sales(versions)

@@ -12,6 +12,7 @@ from rowgate.operators import batches as B
 from rowgate.operators import drift
 from rowgate.operators import duplicates as D
 from rowgate.operators import profile as P
+from rowgate.operators import recovery
 from rowgate.operators import registry as G
 from rowgate.operators import validate as V
 from rowgate.schema import FEED_NAMES
@@ -211,3 +212,8 @@ def monthly_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "monthly_sales")
     write_parquet(G.monthly_sales(good, _t(spark, tables_dir, "stores"), _t(spark, tables_dir, "products")), path)
     return spark.read.parquet(path)
+
+
+def lost_line_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice line numbers that never arrived, with the unnumbered lines that are certainly theirs."""
+    return recovery.lost_lines(_t(spark, tables_dir, "invoice_lines"))

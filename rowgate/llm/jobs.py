@@ -36,9 +36,9 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     ids = F.col("piece_ids")
-    return sentencepiece_text.encode_texts(_documents(spark, tables_dir)).select(
+    return sentencepiece_text.encode_texts(_documents(spark, tables_dir), decoded_as="decoded").select(
         "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(sentencepiece_text.decoded(ids).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

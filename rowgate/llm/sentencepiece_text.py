@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from rowgate.llm import text_arrays as T
 
 SPACE = "▁"
-#: Distinct words remembered by one Python worker before it starts anew.
-MEMORY = 800_000
-#: Rows handed on at a time.
-ROWS = 1_000
+#: Characters of distinct words that one Python worker remembers in each of two halves.
+MEMORY = 1 << 20
+#: Texts are encoded and handed on in parts of about so many bytes; a longer text is one part.
+PART_BYTES = 1 << 20
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -129,16 +129,26 @@ class Normaliser:
 
 
 class _Merged(dict):
-    """Piece ids of words without their space mark, as 32-bit numbers in bytes; missing ones are merged."""
+    """Piece ids of words without their space mark, as 32-bit numbers in bytes; missing ones are merged.
+
+    When the memory is full it becomes the older half, and words still in use move over from there.
+    """
 
     def __init__(self, merge: sentencepiece.SentencePieceProcessor) -> None:
         self.merge = merge
+        self.older: dict[str, bytes] = {}
+        self.size = 0
         super().__init__()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > MEMORY:
+        ids = self.older.get(word) or np.array(self.merge.encode(SPACE + word), "<u4").tobytes()
+        if len(word) > 1_000:
+            return ids
+        if self.size > MEMORY:
+            self.older, self.size = dict(self), 0
             self.clear()
-        self[word] = ids = np.array(self.merge.encode(SPACE + word), "<u4").tobytes()
+        self.size += len(word)
+        self[word] = ids
         return ids
 
 
@@ -202,29 +212,39 @@ def model(path: str) -> Model:
     return Model(path)
 
 
-def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "text", ends: bool = True) -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, offsets = T.text_bytes(batch.column(text))
+        for first, last in T.chunks(offsets, PART_BYTES):
+            yield batch.slice(first, last - first)
+
+
+def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "text", ends: bool = True, decoded_as: str | None = None) -> DataFrame:
     """``docs`` without its text but with piece_ids, piece_starts and piece_ends.
 
     All three are little-endian 32-bit numbers in one binary value a row; starts and ends are byte
-    positions in the original text. ``ends``: add the begin and end ids, which cover no bytes. Columns
-    of ``docs`` that bear one of the new names are replaced.
+    positions in the original text. ``ends``: add the begin and end ids, which cover no bytes.
+    ``decoded_as``: also add the text that the library decodes from the ids, under this name. Columns of
+    ``docs`` that bear one of the new names are replaced; repeated rows are encoded each.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     names = ["piece_ids", "piece_starts", "piece_ends"]
-    kept = [c for c in docs.columns if c != text and c not in names]
-    schema = docs.select(*kept, *[F.lit(b"").alias(c) for c in names]).schema
+    more = [decoded_as] if decoded_as else []
+    kept = [c for c in docs.columns if c != text and c not in names + more]
+    schema = docs.select(*kept, *[F.lit(b"").alias(c) for c in names], *[F.lit("").alias(c) for c in more]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model(path)
         begin, end = [m.library.bos_id()] * ends, [m.library.eos_id()] * ends
-        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+        for batch in _parts(batches, text):
             found = []
             for x in batch.column(text):
                 ids, first, last = m.encode(x.as_py() or "")
                 edge = [last[-1] if len(last) else 0] * ends
                 found.append((np.concatenate([begin, ids, end]), np.concatenate([[0] * ends, first, edge]), np.concatenate([[0] * ends, last, edge])))
+            back = [pa.array([m.library.decode(x[0].astype(int).tolist()) for x in found], pa.string())] * len(more)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in kept] + [pa.array([x[k].astype("<u4").tobytes() for x in found], pa.binary()) for k in range(3)], names=kept + names)
+                [batch.column(c) for c in kept] + [pa.array([x[k].astype("<u4").tobytes() for x in found], pa.binary()) for k in range(3)] + back, names=kept + names + more)
 
     return docs.select(*kept, text).mapInArrow(run, schema)
 

@@ -60,14 +60,22 @@ def test_numbers_of_all_widths_are_packed_and_unpacked():
 def test_pieces_and_counts_equal_the_library(docs, rows):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FILES, "piece_bpe_32k.model"))
     want = sorted((str(d), [1, *library.encode(t or ""), 2]) for d, t, _ in rows)
-    encoded = sentencepiece_text.encode_texts(docs).withColumn("back", sentencepiece_text.decoded("piece_ids")).collect()
+    encoded = sentencepiece_text.encode_texts(docs, decoded_as="again").withColumn("back", sentencepiece_text.decoded("piece_ids")).collect()
     assert sorted((str(r.doc_id), np.frombuffer(r.piece_ids, "<u4").tolist()) for r in encoded) == want
-    assert all(r.back == library.decode(np.frombuffer(r.piece_ids, "<u4").tolist()) for r in encoded)
+    assert all(r.back == r.again == library.decode(np.frombuffer(r.piece_ids, "<u4").tolist()) for r in encoded)
     counted = token_counts.count_tokens(docs, limit=50).collect()
     assert sorted((str(r.doc_id), r.n_tokens) for r in counted) == sorted((d, len(ids) - 2) for d, ids in want)
     assert all(r.over_limit == (r.n_tokens > 50) for r in counted)
 
 
+def test_words_are_forgotten_and_merged_again(monkeypatch):
+    monkeypatch.setattr(sentencepiece_text, "MEMORY", 40)
+    known = sentencepiece_text.Model(os.path.join(FILES, "piece_bpe_32k.model")).known
+    words = [rng.choice(VOCABULARY) + str(k % 30) for k in range(400)]
+    assert [np.frombuffer(known[w], "<u4").tolist() for w in words] == [known.merge.encode(sentencepiece_text.SPACE + w) for w in words]
+    assert len(known) + len(known.older) < 60
+
+
 def test_pieces_cover_the_original_bytes(rows):
     model = sentencepiece_text.model(os.path.join(FILES, "piece_bpe_32k.model"))
     for _, text, _ in rows:

@@ -33,6 +33,8 @@ from rowgate.session import new_work_dir
 LENGTH, RUN = 50, 24
 #: Bytes of text whose entries one part of the index is meant to hold.
 PART_BYTES = 32 << 20
+#: Bytes of text for one entry of the first pass, on average, and those expanded at once.
+ENTRY_BYTES, SLICE_BYTES = 14, 2 << 20
 _FIELDS = {"part": "int", "ids": "binary", "texts": "binary", "count": "binary", "key": "binary", "near": "binary", "far": "binary", "more": "binary"}
 _SPANS = {"id": "long", "txt": "long", "settled": "boolean", "starts": "binary", "ends": "binary"}
 _ddl = lambda fields: ", ".join(f"{k} {v}" for k, v in fields.items())
@@ -216,7 +218,7 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     parts = max(1, -(-(long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in T.parts(batches, "text", SLICE_BYTES):
             data, offsets = T.text_bytes(batch.column("text"))
             ids, txt = batch.column("id").to_numpy(), batch.column("txt").to_numpy()
             parted = [[np.zeros(0, k)] for k in (np.int64, np.int64, np.int64, np.uint64, np.uint64)]
@@ -230,8 +232,11 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
             if len(key):
                 yield from _parted(ids, txt, doc, key, start.astype(np.uint32), more, (run % np.uint64(parts)).astype(np.int64))
 
+    # Here every byte may have an entry of its own, so there are more parts.
+    single_parts = parts * ENTRY_BYTES
+
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in T.parts(batches, "text", SLICE_BYTES):
             data, offsets = T.text_bytes(batch.column("text"))
             keys, places = [], []
             for k, again in enumerate(batch.column("found").to_pylist()):
@@ -240,7 +245,7 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 keys.append(_hashes(data[offsets[k]:offsets[k + 1]])[LENGTH][places[-1]])
             if keys:
                 key, start, doc = np.concatenate(keys), np.concatenate(places).astype(np.uint32), np.repeat(np.arange(len(keys)), list(map(len, keys)))
-                yield from _parted(batch.column("id").to_numpy(), batch.column("txt").to_numpy(), doc, key, start, np.zeros(len(key), np.uint8), (key % np.uint64(parts)).astype(np.int64))
+                yield from _parted(batch.column("id").to_numpy(), batch.column("txt").to_numpy(), doc, key, start, np.zeros(len(key), np.uint8), (key % np.uint64(single_parts)).astype(np.int64))
 
     def settle(df: DataFrame, again: bool) -> DataFrame:
         return df.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _levels(batches, again), _ddl(_SPANS))
@@ -259,7 +264,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1_000) for b in batches for i in range(0, b.num_rows, 1_000)):
+        for batch in T.parts(batches, "text", SLICE_BYTES):
             data, offsets = T.text_bytes(batch.column("text"))
             removed, left = [], []
             for k, found in enumerate(batch.column("found").to_pylist()):

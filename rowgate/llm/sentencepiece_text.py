@@ -212,13 +212,6 @@ def model(path: str) -> Model:
     return Model(path)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, offsets = T.text_bytes(batch.column(text))
-        for first, last in T.chunks(offsets, PART_BYTES):
-            yield batch.slice(first, last - first)
-
-
 def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "text", ends: bool = True, decoded_as: str | None = None) -> DataFrame:
     """``docs`` without its text but with piece_ids, piece_starts and piece_ends.
 
@@ -236,7 +229,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model(path)
         begin, end = [m.library.bos_id()] * ends, [m.library.eos_id()] * ends
-        for batch in _parts(batches, text):
+        for batch in T.parts(batches, text, PART_BYTES):
             found = []
             for x in batch.column(text):
                 ids, first, last = m.encode(x.as_py() or "")

@@ -62,6 +62,14 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices whose texts have about ``size`` bytes; a longer text stands alone."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        for first, last in chunks(offsets, size):
+            yield batch.slice(first, last - first)
+
+
 @dataclass
 class Words:
     """Words of the rows ``first`` to ``last``: hashes, byte positions, and where each row's words begin."""

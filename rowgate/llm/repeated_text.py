@@ -33,8 +33,8 @@ from rowgate.session import new_work_dir
 LENGTH, RUN = 50, 24
 #: Bytes of text whose entries one part of the index is meant to hold.
 PART_BYTES = 32 << 20
-#: Bytes of text for one entry of the first pass, on average, and those expanded at once.
-ENTRY_BYTES, SLICE_BYTES = 14, 2 << 20
+#: Parts of the second pass for each of the first, and bytes of text expanded at once.
+SINGLE_PARTS, SLICE_BYTES = 3, 5 << 20
 _FIELDS = {"part": "int", "ids": "binary", "texts": "binary", "count": "binary", "key": "binary", "near": "binary", "far": "binary", "more": "binary"}
 _SPANS = {"id": "long", "txt": "long", "settled": "boolean", "starts": "binary", "ends": "binary"}
 _ddl = lambda fields: ", ".join(f"{k} {v}" for k, v in fields.items())
@@ -233,7 +233,7 @@ def repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 yield from _parted(ids, txt, doc, key, start.astype(np.uint32), more, (run % np.uint64(parts)).astype(np.int64))
 
     # Here every byte may have an entry of its own, so there are more parts.
-    single_parts = parts * ENTRY_BYTES
+    single_parts = parts * SINGLE_PARTS
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.parts(batches, "text", SLICE_BYTES):

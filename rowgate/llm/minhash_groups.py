@@ -100,7 +100,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each centre, which comes before its members."""
     centre = np.zeros(0, np.uint64)
     for batch in batches:
-        ids = batch.column("centre").to_numpy(), batch.column("member").to_numpy(zero_copy_only=False)
+        ids = batch.column("centre").to_numpy(), batch.column("member").fill_null(-1).to_numpy()
         is_centre = batch.column("member").is_null().to_numpy(zero_copy_only=False)
         linked = []
         for rows, runs, begin in _sets(batch.column("text")):
@@ -112,7 +112,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 common = int((centre[at] == own).sum())
                 if 100 * common >= PERCENT * (len(centre) + len(own) - common):
                     linked.append(row)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[0][linked]), pa.array(ids[1][linked].astype(np.int64))], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[0][linked]), pa.array(ids[1][linked])], names=["a", "b"])
 
 
 def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -225,6 +225,21 @@ def test_nearest_vectors_without_clusters(spark):
     assert np.mean([(20 * q, v) in found for q, best in enumerate(np.argsort(-score, axis=1)[:, :20]) for v in best.tolist()]) > 0.95
 
 
+def test_centroids_are_found_along_the_graph():
+    draw = np.random.default_rng(3)
+    middles = draw.normal(size=(60, 16))
+    x = middles[draw.integers(0, 60, 6_000)] + 0.1 * draw.normal(size=(6_000, 16))
+    length = np.linalg.norm(x, axis=1).max()
+    index = vector_search.fit(x, length, 300)
+    asked = vector_search.lifted(x[:500], length)
+    far = np.linalg.norm(asked[:, None] - index.centres, axis=2)
+    row, at, found, place = index.near(asked, 6)
+    assert len(index.entries) < 30 and np.mean(at[place == 0] == far.argmin(1)) > 0.95
+    assert np.allclose(found, far[row, at])
+    row, at, _, _ = index.near(vector_search.lifted(x[:500], length, True), 6, index.reach)
+    assert len(row) < 0.4 * 500 * len(index.centres)  # clustered vectors need few of the lists
+
+
 def test_nearest_vectors_beyond_small_clusters(spark):
     draw = np.random.default_rng(2)
     x = np.vstack([draw.normal(size=(400, 8)), 50 + draw.normal(size=(10, 8)), np.full((1, 8), -90.0)])

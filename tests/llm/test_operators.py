@@ -235,7 +235,7 @@ def test_centroids_are_found_along_the_graph():
     far = np.linalg.norm(asked[:, None] - index.centres, axis=2)
     row, at, found, place = index.near(asked, 6)
     assert len(index.entries) < 30 and np.mean(at[place == 0] == far.argmin(1)) > 0.95
-    assert np.allclose(found, far[row, at])
+    assert np.abs(found - far[row, at]).max() < 1e-6
     row, at, _, _ = index.near(vector_search.lifted(x[:500], length, True), 6, index.reach)
     assert len(row) < 0.4 * 500 * len(index.centres)  # clustered vectors need few of the lists
 

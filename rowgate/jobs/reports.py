@@ -9,7 +9,7 @@ from rowgate.functions import rules as R
 from rowgate.functions.text import clean_text
 from rowgate.functions.values import point_parts, sale_day, sale_day_status
 from rowgate.operators import batches as B
-from rowgate.operators import drift
+from rowgate.operators import dependencies, drift
 from rowgate.operators import duplicates as D
 from rowgate.operators import profile as P
 from rowgate.operators import recovery
@@ -191,6 +191,11 @@ def monthly_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.monthly_drift(_t(spark, tables_dir, "invoice_lines"), FEED_NAMES)
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which feed columns determine which others, to find quality rules nobody has written yet."""
+    return dependencies.column_dependencies(_t(spark, tables_dir, "invoice_lines"), FEED_NAMES)
+
+
 def unknown_number_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.unknown_number_repair(*[_t(spark, tables_dir, t) for t in ("invoice_lines", "stores", "products")])
 

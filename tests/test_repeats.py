@@ -16,6 +16,7 @@ from tests.jobs_lookup import job
 JOBS = [
     "strict_tag_failed_rules",
     "except_distinct",
+    "split_counts",
 ]
 
 

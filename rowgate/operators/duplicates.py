@@ -3,7 +3,8 @@
 Whole-row grouping treats nulls as equal and NaN as one value (Spark
 normalises floating-point grouping keys).  Per-key selection uses ``max_by``
 over a struct, a partial aggregate, so a key with millions of versions is
-reduced map-side instead of being sorted in one task.
+reduced map-side instead of being sorted in one task.  Rows that certainly stand
+alone are neither grouped nor shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.operators.repeats import distinct_rows
+
 
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Each distinct row occurring more than once, with its number of occurrences."""
@@ -23,7 +26,7 @@ def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """Each distinct row once; running it twice changes nothing."""
-    return df.distinct()
+    return distinct_rows(df)
 
 
 def repeated_key_report(df: DataFrame, key: str, version_cols: Sequence[str],

@@ -17,6 +17,7 @@ JOBS = [
     "strict_tag_failed_rules",
     "except_distinct",
     "split_counts",
+    "dedupe_exact_rows",
 ]
 
 

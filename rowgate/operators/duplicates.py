@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.operators.repeats import distinct_rows
+from rowgate.operators.repeats import distinct_rows, split_copies
 
 
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Each distinct row occurring more than once, with its number of occurrences."""
     cols = df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    return (split_copies(df)[1].groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1).select(*cols, F.col(count_col).cast("bigint")))
 
 

@@ -18,6 +18,7 @@ JOBS = [
     "except_distinct",
     "split_counts",
     "dedupe_exact_rows",
+    "duplicate_row_report",
 ]
 
 

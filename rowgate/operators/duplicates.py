@@ -9,12 +9,12 @@ alone are neither grouped nor shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.operators.repeats import distinct_rows, split_copies
+from rowgate.operators.repeats import distinct_rows, split_copies, split_repeated
 
 
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
@@ -51,19 +51,19 @@ def repeated_key_report(df: DataFrame, key: str, version_cols: Sequence[str],
             .select(key, "rows", "versions", "batches", "first_loaded_at", "last_loaded_at"))
 
 
-def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
-    """One row per non-null key: the row with the greatest ``order_cols`` (in order)."""
+def _one_per_key(df: DataFrame, key: str, order_cols: Sequence[str], pick: Callable[[Column, Column], Column]) -> DataFrame:
     cols = df.columns
     rank = F.struct(*[F.col(c) for c in order_cols])
-    picked = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row")))
-    return picked.select(*[F.col("__row")[c].alias(c) for c in cols])
+    alone, others = split_repeated(df.where(F.col(key).isNotNull()), F.xxhash64(key))
+    picked = others.groupBy(key).agg(pick(F.struct(*[F.col(c) for c in cols]), rank).alias("__row"))
+    return alone.union(picked.select(*[F.col("__row")[c].alias(c) for c in cols]))
+
+
+def latest_per_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+    """One row per non-null key: the row with the greatest ``order_cols`` (in order)."""
+    return _one_per_key(df, key, order_cols, F.max_by)
 
 
 def first_per_key(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
     """One row per non-null key: the row with the smallest ``order_cols``."""
-    cols = df.columns
-    rank = F.struct(*[F.col(c) for c in order_cols])
-    picked = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row")))
-    return picked.select(*[F.col("__row")[c].alias(c) for c in cols])
+    return _one_per_key(df, key, order_cols, F.min_by)

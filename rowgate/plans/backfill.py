@@ -17,6 +17,7 @@ from rowgate.operators import landing_reports as LR
 from rowgate.operators import validate as V
 from rowgate.operators.inference import TYPES, column_type_counts, narrowest_type, typed
 from rowgate.operators.profile import column_profile
+from rowgate.operators.repeats import split_by_marks
 from rowgate.plans import landing_run as LP
 from rowgate.schema import FEED_COLUMNS, FEED_NAMES
 from rowgate.session import new_work_dir
@@ -136,17 +137,22 @@ def export_differences(spark: SparkSession, files: DataFrame, lines: DataFrame)
     status is 'missing' where no line has the number. Otherwise it is 'different', and different_columns lists
     the columns, in feed order, whose value no line of the number holds. Records without a number are left out.
 
-    Received versions are compared as sets: first of whole rows, then, for the few records left, of single
-    values. Distinct rows and values are found before they are shuffled, so a number with very many versions
-    costs no more than it has different values.
+    Received versions are compared as sets: first of whole rows, by digests that contain the number, then, for the
+    few records left, of single values. Only lines that may have the number of such a record are shuffled whole.
+    Distinct rows and values are found before they are shuffled, so a number with very many versions costs no more
+    than it has different values.
     """
     raw = line_files.records(line_files.cut_files(files))
     records = _kept(spark, _values(raw, ["file_id", "record_no", KEY], raw=True), "export-values")
-    digest = F.sha2(F.to_json("row"), 256).alias("digest")
-    numbers = records.select(KEY).distinct()
-    received = _kept(spark, _values(lines, [KEY], raw=False).join(numbers, KEY, "left_semi").distinct(), "received-values")
-
-    apart = records.select("*", digest).join(received.select(KEY, digest), [KEY, "digest"], "left_anti").drop("digest")
+    digest = F.unhex(F.sha2(F.to_json("row"), 256)).alias("digest")
+    values = _values(lines, [KEY], raw=False)
+    place = ["file_id", "record_no"]
+    unequal = _kept(spark, records.select(*place, KEY, digest).join(values.select(digest), "digest", "left_anti").drop("digest"), "export-unequal")
+
+    _, near = split_by_marks(values, F.xxhash64(KEY), unequal.select(F.xxhash64(KEY)))
+    received = _kept(spark, near.join(unequal.select(KEY).distinct(), KEY, "left_semi").distinct(), "received-values")
+    _, apart = split_by_marks(records, F.xxhash64(*place), unequal.select(F.xxhash64(*place)))
+    apart = apart.join(unequal.select(*place), place, "left_semi")
     apart = _kept(spark, apart.join(received.select(KEY, F.lit(True).alias("arrived")).distinct(), KEY, "left"), "export-apart")
     other = apart.where("arrived")
     held = _cells(received.join(other.select(KEY).distinct(), KEY, "left_semi")).distinct()

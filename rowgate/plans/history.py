@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rowgate.functions import rules as R
 from rowgate.functions.values import iso_day, utc_day
 from rowgate.operators import validate as V
+from rowgate.operators.repeats import split_repeated
 from rowgate.plans import upsert
 from rowgate.schema import FEED_NAMES
 from rowgate.session import shared_dir
@@ -31,13 +32,17 @@ log = logging.getLogger(__name__)
 KEY = upsert.KEY
 
 
-def _latest_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Rows of each number as the last committed run that touched it left them."""
+def _arrivals(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """What all committed runs wrote, with the number of the run."""
     last = upsert.last_run(spark, state_dir)
     if not last:
         return None
-    rows = spark.read.option("basePath", os.path.join(state_dir, "arrivals")).parquet(
+    return spark.read.option("basePath", os.path.join(state_dir, "arrivals")).parquet(
         *[os.path.join(state_dir, "arrivals", f"run={n}") for n in range(1, last + 1)])
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each number as the last run that touched it left them."""
     newest = rows.groupBy(KEY).agg(F.max("run").alias("run"))
     return rows.join(newest, [KEY, "run"], "left_semi").drop("run")
 
@@ -52,15 +57,19 @@ def extend(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_dir:
         return 0
     run = upsert.last_run(spark, state_dir) + 1
     good = V.split_strict(lines.join(chosen, "batch_id", "left_semi").select(*lines.columns), R.sales_row_tests()).good
-    rows = good.select(KEY, "loaded_at", F.struct("batch_id", F.struct(*FEED_NAMES).alias("feed")).alias("row"))
-    earlier = _latest_rows(spark, state_dir)
+    rows = good.select(KEY, "loaded_at", F.struct("batch_id", F.struct(*FEED_NAMES).alias("feed")).alias("row"), F.lit(None).cast("int").alias("run"))
+    earlier = _arrivals(spark, state_dir)
+    # Most numbers come once, in this run or in an earlier one; only rows of the others need to meet.
+    alone, others = split_repeated(rows if earlier is None else rows.unionByName(earlier.select(*rows.columns)), F.xxhash64(KEY))
+    first = alone.where("run IS NULL").select(KEY, "loaded_at", "row", F.lit(True).alias("begins"))
+    rows = others.where("run IS NULL").drop("run")
     if earlier is not None:
-        rows = rows.unionByName(earlier.join(rows.select(KEY).distinct(), KEY, "left_semi").select(KEY, "loaded_at", "row"))
+        rows = rows.unionByName(_latest_rows(others.where("run IS NOT NULL")).join(rows.select(KEY).distinct(), KEY, "left_semi"))
     # Of rows that arrived at the same time the greatest counts: by batch, then by the feed columns in their order.
     counted = rows.groupBy(KEY, "loaded_at").agg(F.max("row").alias("row"))
     before = F.lag("row.feed").over(Window.partitionBy(KEY).orderBy("loaded_at"))
     begins = before.isNull() | ~before.eqNullSafe(F.col("row.feed"))
-    counted.withColumn("begins", begins).write.mode("overwrite").parquet(os.path.join(state_dir, "arrivals", f"run={run}"))
+    counted.withColumn("begins", begins).unionByName(first).write.mode("overwrite").parquet(os.path.join(state_dir, "arrivals", f"run={run}"))
     chosen.write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"run={run}"))
     log.info("run %d added %d batches", run, n)
     return n
@@ -68,11 +77,13 @@ def extend(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_dir:
 
 def versions(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The feed columns of every version, valid_from and valid_to (null while it holds)."""
-    rows = _latest_rows(spark, state_dir)
+    rows = _arrivals(spark, state_dir)
     if rows is None:
         return None
+    alone, others = split_repeated(rows, F.xxhash64(KEY))
     until = F.lead("loaded_at").over(Window.partitionBy(KEY).orderBy("loaded_at"))
-    return rows.where("begins").select(KEY, "loaded_at", "row", until.alias("valid_to")).select(
+    ended = _latest_rows(others).where("begins").select("loaded_at", "row", until.alias("valid_to"))
+    return ended.union(alone.select("loaded_at", "row", F.lit(None).cast("timestamp"))).select(
         "row.feed.*", F.col("loaded_at").alias("valid_from"), "valid_to")
 
 

@@ -20,6 +20,7 @@ JOBS = [
     "dedupe_exact_rows",
     "duplicate_row_report",
     "latest_version_per_key",
+    "line_history",
 ]
 
 

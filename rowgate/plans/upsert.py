@@ -7,10 +7,9 @@ State lives in one folder on shared storage:
 * ``ledger/run=<n>``: the batches run ``n`` applied.
 
 A run picks committed batches the ledger does not list (oldest first),
-quarantines their bad lines, keeps each key's newest good line
-(``max_by`` over (loaded_at, batch_id), a partial aggregate, so a hot key is
-reduced map-side), merges it with snapshot ``n-1`` the same way, writes
-snapshot ``n`` and only then appends the ledger entry.  The ledger entry is the
+quarantines their bad lines, keeps each key's newest line among the good ones
+and snapshot ``n-1`` (``max_by`` over (loaded_at, batch_id), a partial
+aggregate, so a hot key is reduced map-side), writes snapshot ``n`` and only then appends the ledger entry.  The ledger entry is the
 commit: a run stopped before it leaves nothing the next run trusts, and the
 next run redoes it into the same folders.  Keeping the newest version is
 associative, so the result does not depend on how batches are grouped.
@@ -84,9 +83,8 @@ def apply_run(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_d
     rows = lines.join(chosen, "batch_id", "left_semi").select(*lines.columns)
     split = V.split_strict(rows, R.sales_row_tests())
     write_partitions(split.bad, os.path.join(state_dir, "quarantine"), ["batch_id"])
-    newest = latest_per_key(split.good, KEY, ORDER)
     prev = published(spark, state_dir, run - 1)
-    merged = newest if prev is None else latest_per_key(prev.unionByName(newest), KEY, ORDER)
+    merged = latest_per_key(split.good if prev is None else prev.unionByName(split.good), KEY, ORDER)
     write_parquet(merged, os.path.join(state_dir, "published", f"v={run}"))
     # The ledger folder of this run is the commit point; it is written last.
     chosen.write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"run={run}"))

@@ -21,6 +21,7 @@ JOBS = [
     "duplicate_row_report",
     "latest_version_per_key",
     "line_history",
+    "quarantine_replay",
 ]
 
 

@@ -22,6 +22,7 @@ JOBS = [
     "latest_version_per_key",
     "line_history",
     "quarantine_replay",
+    "sample_quarantine_review",
 ]
 
 

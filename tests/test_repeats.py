@@ -23,6 +23,7 @@ JOBS = [
     "line_history",
     "quarantine_replay",
     "sample_quarantine_review",
+    "strict_good_rows",
 ]
 
 

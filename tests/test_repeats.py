@@ -24,6 +24,7 @@ JOBS = [
     "quarantine_replay",
     "sample_quarantine_review",
     "strict_good_rows",
+    "split_good_bad",
 ]
 
 

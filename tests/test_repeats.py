@@ -25,6 +25,7 @@ JOBS = [
     "sample_quarantine_review",
     "strict_good_rows",
     "split_good_bad",
+    "monthly_sales_restated",
 ]
 
 

@@ -26,6 +26,7 @@ JOBS = [
     "strict_good_rows",
     "split_good_bad",
     "monthly_sales_restated",
+    "reconcile_counts",
 ]
 
 

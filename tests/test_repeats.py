@@ -27,6 +27,7 @@ JOBS = [
     "split_good_bad",
     "monthly_sales_restated",
     "reconcile_counts",
+    "published_vs_registry_summary",
 ]
 
 

@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,26 +44,43 @@ _HEAD = np.dtype([("documents", "<u4"), ("tokens", "<u4"), ("data", "<u4")])
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
 
 
+#: Letters with marks behind them. The two are never in one token, so each is encoded once and reused.
+_MARKED = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([.,;:!?*#$%&]+)")
+
+
 class _Stretches(dict):
     """Token ids, as 32-bit numbers in bytes, of stretches of text without spaces."""
 
     def __init__(self, path: str) -> None:
         self.library = tokenizers.Tokenizer.from_file(path)
+        self.model = self.library.model
         with open(path) as f:
             normaliser = json.load(f)["normalizer"] or {}
         self.lowers = any(x.get("type") == "Lowercase" for x in [normaliser, *normaliser.get("normalizers", [])])
+        # Where nothing is done to plain letters before they reach the library's model, they can go there at once.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        added = self.library.get_added_tokens_decoder().values()
+        self.direct = self._modelled(letters) == self._encoded(letters) and not any(t.content.isalpha() for t in added)
         super().__init__()
 
+    def _encoded(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
+
+    def _modelled(self, text: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(text)]
+
     def __missing__(self, text: str) -> bytes:
         if len(self) > MEMORY:
             self.clear()
-        word = text.rstrip(".,")
-        if word and len(word) < len(text) and word.isascii() and word.isalpha():
-            ids = self[word] + self[text[len(word):]]  # letters and marks are never in one token
-        elif self.lowers and text.isascii() and text.isalpha() and not text.islower():
+        plain = text.isascii() and text.isalpha()
+        if plain and self.lowers and not text.islower():
             ids = self[text.lower()]
+        elif plain and self.direct and text.islower():
+            ids = array("I", self._modelled(text)).tobytes()
+        elif not plain and (parts := _MARKED.fullmatch(text)):
+            ids = self[parts[1]] + self[parts[2]]
         else:
-            ids = np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self._encoded(text)).tobytes()
         self[text] = ids
         return ids
 
@@ -94,14 +113,25 @@ def _widths(ids: DataFrame) -> str:
     return f"<u{row[0] if row else 4}"
 
 
-def packed(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of 32-bit numbers."""
-    size = 1 + (numbers > 0xFF) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    code = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    code[:len(numbers)] = size - 1
-    control = (code.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
+def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows of a binary column, and the places between rows."""
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(1, np.int64)
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    places = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
+    return np.frombuffer(data, np.uint8)[places[0]:places[-1]].view(kind), (places - places[0]) // np.dtype(kind).itemsize
+
+
+def packed(numbers: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of the 32-bit numbers of one document, or of several with so many each."""
+    counts = np.array([len(numbers)]) if counts is None else counts
+    size = (1 + (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)).astype(np.uint8)
+    room = -(-counts // 4) * 4
+    code = np.zeros(room.sum(), np.uint8)
+    code[np.arange(len(numbers)) + np.repeat(np.cumsum(room) - room - np.cumsum(counts) + counts, counts)] = size - 1
     data = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
-    return control.tobytes(), data.tobytes()
+    return code[::4] | code[1::4] << 2 | code[2::4] << 4 | code[3::4] << 6, data
 
 
 def unpacked(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -128,8 +158,9 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, text:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for x in batch.column(0):
-                own = np.bincount(np.frombuffer(x.as_buffer(), kind), minlength=len(total))
+            found, _ = _flat(batch.column(0), kind)
+            for k in range(0, len(found), BLOCK_TOKENS):
+                own = np.bincount(found[k:k + BLOCK_TOKENS], minlength=len(total))
                 own[:len(total)] += total
                 total = own
         used = np.flatnonzero(total)
@@ -148,11 +179,18 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, text:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.searchsorted(bounds, batch.column("doc_id").fill_null(-1 << 63).to_numpy(), "right")
-            pairs = [packed(number[np.frombuffer(x.as_buffer(), kind)]) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at), batch.column("doc_id"), batch.column("n_tokens"), pa.array([x[0] for x in pairs]), pa.array([x[1] for x in pairs])],
-                names=["range", "doc_id", "n_tokens", "control", "data"])
+            found, places = _flat(batch.column("ids"), kind)
+            for a, b in T.chunks(places):
+                rows = batch.slice(a, b - a)
+                at = np.searchsorted(bounds, rows.column("doc_id").fill_null(-1 << 63).to_numpy(), "right")
+                n = np.diff(places[a:b + 1])
+                control, data = packed(number[found[places[a]:places[b]]], n)
+                groups = -(-n // 4)
+                used = np.concatenate([[0], np.cumsum(_SIZES[control].sum(1, dtype=np.int64))])[np.cumsum(groups)]
+                width = np.diff(used, prepend=0) - (4 * groups - n)  # unused places count as one byte each
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(at), rows.column("doc_id"), rows.column("n_tokens"), T.binaries(control, groups), T.binaries(data, width)],
+                    names=["range", "doc_id", "n_tokens", "control", "data"])
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = pafs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (pafs.LocalFileSystem(), folder)

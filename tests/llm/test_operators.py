@@ -57,6 +57,24 @@ def test_numbers_of_all_widths_are_packed_and_unpacked():
     assert (token_files.unpacked(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), np.array([7])) == numbers).all()
 
 
+def test_documents_packed_together_equal_each_packed_alone():
+    documents = [np.array(x, np.uint32) for x in ([2], [7, 300, 70_000, 1, 2], [], [1 << 24] * 4, [5, 256])]
+    counts = np.array([len(x) for x in documents])
+    control, data = token_files.packed(np.concatenate(documents), counts)
+    alone = [token_files.packed(x) for x in documents]
+    assert control.tobytes() == b"".join(c.tobytes() for c, _ in alone) and data.tobytes() == b"".join(d.tobytes() for _, d in alone)
+    assert (token_files.unpacked(control, data, counts) == np.concatenate(documents)).all()
+
+
+def test_plain_words_skip_the_steps_before_the_model():
+    known = token_files._Stretches(os.path.join(FILES, "word_bpe_49k.json"))
+    calls, encode = [], known._encoded
+    known._encoded = lambda text: calls.append(text) or encode(text)
+    words = ["meadow", "Meadow", "MEADOW.", "meadow***", "Äther", "äther?!", "don't", "a.b", "x1", "<|endoftext|>", "ŉ.", "İx!", "e\u0301.", ""]
+    assert [np.frombuffer(known[w], "<u4").tolist() for w in words] == [encode(w) for w in words]
+    assert "meadow" in known and not any("eadow" in c.lower() for c in calls) and "äther?!" not in calls
+
+
 def test_pieces_and_counts_equal_the_library(docs, rows):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FILES, "piece_bpe_32k.model"))
     want = sorted((str(d), [1, *library.encode(t or ""), 2]) for d, t, _ in rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -292,3 +293,23 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.near_copies(none).count() == repeated_text.without_repeats(none).count() == token_counts.count_tokens(none).count() == 0
     assert personal_data.train(none.selectExpr("text", "cast(null as array<struct<kind:string,start:int,end:int>>) spans")) is None
+
+
+def test_first_pass_of_repeated_text_leaves_nothing_shuffled_on_disk(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_hit string")
+
+    def shuffled() -> dict[str, int]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        found = [files.apply(k) for k in range(files.size())]
+        return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_") and f.getName().endswith(".data")}
+
+    before = shuffled()
+    found = repeated_text.repeated(docs)  # the first pass runs here, the second with the result
+    for _ in range(50):  # Spark deletes in the background
+        left = sum(size for name, size in shuffled().items() if name not in before)
+        if left < 2_000:
+            break
+        time.sleep(0.1)
+    assert left < 2_000
+    assert spark.conf.get(repeated_text.FREE_SHUFFLES) == "false"
+    assert found.count() == len(rows)

@@ -313,3 +313,15 @@ def test_first_pass_of_repeated_text_leaves_nothing_shuffled_on_disk(spark, rows
     assert left < 2_000
     assert spark.conf.get(repeated_text.FREE_SHUFFLES) == "false"
     assert found.count() == len(rows)
+
+
+def test_repeated_text_sends_few_rows_back_to_many_texts(spark, monkeypatch):
+    line = lambda k: f"line {k} of a text made up for this test, number {k * 7919} " * 2
+    rows = [(d, " ".join(line(k) for k in range(d % 10, d % 10 + 20)) + f" {d}") for d in range(400)]
+    paths = []
+    monkeypatch.setattr(repeated_text, "PART_BYTES", sum(len(t) for _, t in rows) // 10)
+    monkeypatch.setattr(repeated_text, "new_work_dir", lambda *a: paths.append(new_work_dir(*a)) or paths[-1])
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sum(len(r.kept) for r in found if r.doc_id > 9) < 400 * 20
+    # Ten parts of the index know something of each text, but don't send a row to each.
+    assert spark.read.parquet(*paths).count() < 2 * len(rows)

@@ -48,6 +48,20 @@ def test_single_file(spark, workdir):
     assert spark.read.parquet(p).count() == 100
 
 
+def test_single_file_shuffles_no_rows(spark, workdir):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in (files.apply(k).getName() for k in range(files.size())) if n.startswith("shuffle_")}
+
+    p = os.path.join(workdir, "one")
+    rows = spark.range(0, 1000, 1, 4).select("id", F.repeat(F.lit("same text "), 100).alias("v"))
+    for part, n in ((rows, 1000), (rows.where("id < 0"), 0), (rows.where("id < 300"), 300)):
+        before = shuffled()
+        assert write_parquet(part, p, single_file=True) == n
+        assert not shuffled() - before
+        assert len(_data_files(p)) == 1 and spark.read.parquet(p).count() == n
+
+
 def test_partition_overwrite_keeps_absent_partitions(spark, workdir):
     p = os.path.join(workdir, "parts")
     df1 = spark.createDataFrame([("a", 1), ("b", 2)], "v string, k int")

@@ -10,14 +10,13 @@ documents' ids and lengths, then the control bytes, then the data bytes. Files a
 of their own and renamed when whole, so a task that is lost and runs again leaves no half file in use.
 
 Tokens come from the library. Since the normaliser and the splitting pattern never join text across a
-space, each distinct stretch between spaces is encoded once per worker and reused.
+space, the distinct stretches between spaces are encoded once and reused by later texts of the same worker.
 
 Null and empty texts hold only the end id. Rows whose doc_id is null come first; repeated rows are kept.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import uuid
@@ -27,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,8 @@ from rowgate.llm import text_arrays as T
 from rowgate.session import new_work_dir
 
 MEMORY = 800_000
+#: Texts are split into stretches in parts of about so many bytes.
+PART_BYTES = 1 << 24
 #: Tokens aimed at in one file, and in one block of it.
 FILE_TOKENS = 16_000_000
 BLOCK_TOKENS = 1_000_000
@@ -44,43 +46,57 @@ _HEAD = np.dtype([("documents", "<u4"), ("tokens", "<u4"), ("data", "<u4")])
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
 
 
+#: Latin letters, with and without accents; the library's normaliser and splitting pattern treat each on its own.
+_LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x250)) if chr(c).isalpha()]
 #: Letters with marks behind them. The two are never in one token, so each is encoded once and reused.
 _MARKED = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([.,;:!?*#$%&]+)")
 
 
 class _Stretches(dict):
-    """Token ids, as 32-bit numbers in bytes, of stretches of text without spaces."""
+    """Token ids, as 32-bit numbers in bytes, of stretches of text without spaces.
+
+    When half of the memory is full, its stretches become the older half, which is asked before the library.
+    So common words stay, and only those not met again for long are forgotten.
+    """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = tokenizers.Tokenizer.from_file(path)
         self.model = self.library.model
-        with open(path) as f:
-            normaliser = json.load(f)["normalizer"] or {}
-        self.lowers = any(x.get("type") == "Lowercase" for x in [normaliser, *normaliser.get("normalizers", [])])
-        # Where nothing is done to plain letters before they reach the library's model, they can go there at once.
-        letters = "abcdefghijklmnopqrstuvwxyz"
+        # What the library makes of each letter before its model sees it. Words of such letters can go there at once.
+        forms = {c: self._form(c) for c in _LETTERS}
+        self.forms = {ord(c): form for c, form in forms.items() if form}
+        every = "".join(map(chr, self.forms))
         added = self.library.get_added_tokens_decoder().values()
-        self.direct = self._modelled(letters) == self._encoded(letters) and not any(t.content.isalpha() for t in added)
-        super().__init__()
+        direct = every and not any(t.content.isalpha() for t in added) and all(self._modelled(x) == self._encoded(x) for x in (every, *every))
+        self.direct = re.compile(f"[{every}]+" if direct else "(?!)").fullmatch
+
+    def _form(self, letter: str) -> str | None:
+        """The letter as the model gets it; None where it is split."""
+        normaliser, splitter = self.library.normalizer, self.library.pre_tokenizer
+        text = normaliser.normalize_str(letter) if normaliser else letter
+        parts = [x for x, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+        return parts[0] if len(parts) == 1 else None
 
     def _encoded(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
     def _modelled(self, text: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(text)]
+        return [t.id for t in self.model.tokenize(text.translate(self.forms))]
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) > MEMORY:
+        if len(self) > MEMORY // 2:
+            self.older = dict(self)
             self.clear()
-        plain = text.isascii() and text.isalpha()
-        if plain and self.lowers and not text.islower():
-            ids = self[text.lower()]
-        elif plain and self.direct and text.islower():
-            ids = array("I", self._modelled(text)).tobytes()
-        elif not plain and (parts := _MARKED.fullmatch(text)):
-            ids = self[parts[1]] + self[parts[2]]
-        else:
-            ids = array("I", self._encoded(text)).tobytes()
+        ids = self.older.get(text)
+        if ids is None:
+            if self.direct(text):
+                ids = array("I", self._modelled(text)).tobytes()
+            elif parts := _MARKED.fullmatch(text):
+                ids = self[parts[1]] + self[parts[2]]
+            else:
+                ids = array("I", self._encoded(text)).tobytes()
         self[text] = ids
         return ids
 
@@ -90,21 +106,38 @@ def _stretches(path: str) -> _Stretches:
     return _Stretches(path)
 
 
+def _joined(ids: list[bytes], which: np.ndarray, places: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts one after another, and each text's number of them.
+
+    ``which`` names the stretches of all texts by their place in ``ids``; ``places`` are the bounds between texts in it.
+    """
+    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat, begin = np.frombuffer(b"".join(ids), "<u4").astype(kind), np.cumsum(size) - size
+    found, counts = [], []
+    for first, last in T.chunks(places):
+        own = which[places[first]:places[last]]
+        ends = np.cumsum(size[own])
+        found.append(flat[np.repeat(begin[own] - ends + size[own], size[own]) + np.arange(ends[-1])])
+        counts.append(np.diff(ends[places[first + 1:last + 1] - places[first] - 1], prepend=0))
+    return np.concatenate(found), np.concatenate(counts)
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, n_tokens and the token ids of each text, 16 bits wide where the vocabulary allows it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _stretches(tokenizer_file)
         kind = "<u2" if known.library.get_vocab_size() <= 1 << 16 else "<u4"
-        end = np.array([end_id], kind).tobytes()
-        for batch in batches:
-            ids = []
-            for x in batch.column(1):
-                found = b"".join(map(known.__getitem__, (x.as_py() or "").replace("\n", " ").split(" ")))
-                ids.append(np.frombuffer(found, "<u4").astype(kind).tobytes() + end)
-            size = np.array([len(x) for x in ids], np.int64) // np.dtype(kind).itemsize
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
-
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+        end = np.array([end_id], "<u4").tobytes()
+        for batch in T.parts(batches, "text", PART_BYTES):
+            stretches = pc.split_pattern(pc.replace_substring(batch.column("text").fill_null(""), "\n", " "), " ")
+            distinct = stretches.values.dictionary_encode()
+            ids = [*map(known.__getitem__, distinct.dictionary.to_pylist()), end]
+            places = stretches.offsets.to_numpy().astype(np.int64)
+            which = np.insert(distinct.indices.to_numpy(), places[1:], len(ids) - 1)
+            found, n = _joined(ids, which, places + np.arange(len(places)), kind)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), T.binaries(found, n)], names=["doc_id", "n_tokens", "ids"])
+
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
 def _widths(ids: DataFrame) -> str:

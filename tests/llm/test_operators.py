@@ -76,6 +76,18 @@ def test_plain_words_skip_the_steps_before_the_model():
     assert "meadow" in known and not any("eadow" in c.lower() for c in calls) and "äther?!" not in calls
 
 
+def test_common_and_accented_words_are_rarely_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "MEMORY", 40)
+    known = token_files._Stretches(os.path.join(FILES, "word_bpe_49k.json"))
+    whole, calls, encode, modelled = [], [], known._encoded, known._modelled
+    known._encoded = lambda text: whole.append(text) or encode(text)
+    known._modelled = lambda text: calls.append(text) or modelled(text)
+    words = [w for k in range(400) for w in ("Äther", "señor", "ab" + "éxyz"[k % 5:] + chr(97 + k % 26) * (k // 26 + 1))]
+    assert [np.frombuffer(known[w], "<u4").tolist() for w in words] == [encode(w) for w in words]
+    assert not whole and calls.count("Äther") == calls.count("señor") == 1
+    assert len(known) + len(known.older) < 60
+
+
 def test_pieces_and_counts_equal_the_library(docs, rows):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FILES, "piece_bpe_32k.model"))
     want = sorted((str(d), [1, *library.encode(t or ""), 2]) for d, t, _ in rows)

Search all lines only once per run of the keyed upsert (incremental_batch_upsert)

Symptom: Each run of incremental_batch_upsert went through the whole lines table four times: for the quarantine, and for each of three steps of the merge.
Evidence: On 2.3 million lines in four runs it read 49.3 million rows, and the stages that read the table took about half of the CPU time.
Fix: A run stores the lines of its batches once as Parquet below the shared folder, works on these and removes the folder at its end. A run without any bad line used to fail when its quarantine rows were counted; they are now counted after rebalancing, which also works for none.
Effect: at 1 GB of input CPU 2012 -> 1733 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 14.53 -> 10.16 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 10175 -> 7605 s, shuffle 7.16 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 87.67 -> 61.25 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2333 -> 1667 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 14.49 -> 10.15 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -28,7 +28,7 @@ from rowgate.operators import validate as V
 from rowgate.operators.batches import committed
 from rowgate.operators.duplicates import latest_per_key
 from rowgate.session import path_exists, shared_dir
-from rowgate.sources.parquet_sink import write_parquet, write_partitions
+from rowgate.sources.parquet_sink import stored_once, write_parquet, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -80,12 +80,13 @@ def apply_run(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_d
     if n == 0:
         return 0
     run = last_run(spark, state_dir) + 1
-    rows = lines.join(chosen, "batch_id", "left_semi").select(*lines.columns)
-    split = V.split_strict(rows, R.sales_row_tests())
-    write_partitions(split.bad, os.path.join(state_dir, "quarantine"), ["batch_id"])
-    prev = published(spark, state_dir, run - 1)
-    merged = latest_per_key(split.good if prev is None else prev.unionByName(split.good), KEY, ORDER)
-    write_parquet(merged, os.path.join(state_dir, "published", f"v={run}"))
+    # The quarantine and each step of the merge read the run's rows; all lines are searched for them only once.
+    with stored_once(lines.join(chosen, "batch_id", "left_semi").select(*lines.columns)) as rows:
+        split = V.split_strict(rows, R.sales_row_tests())
+        write_partitions(split.bad, os.path.join(state_dir, "quarantine"), ["batch_id"])
+        prev = published(spark, state_dir, run - 1)
+        merged = latest_per_key(split.good if prev is None else prev.unionByName(split.good), KEY, ORDER)
+        write_parquet(merged, os.path.join(state_dir, "published", f"v={run}"))
     # The ledger folder of this run is the commit point; it is written last.
     chosen.write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"run={run}"))
     log.info("run %d applied %d batches", run, n)

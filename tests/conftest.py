@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def data_root() -> str:
@@ -49,3 +50,18 @@ def odd_dir() -> str:
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="rowgate-case-")
+
+
+@pytest.fixture()
+def counted(spark):
+    """Gives a table that counts its rows each time that they are read, and the counter."""
+    def of(df):
+        read = spark.sparkContext.accumulator(0)
+
+        def see(_):
+            read.add(1)
+            return True
+
+        return df.where(F.udf(see, "boolean").asNondeterministic()(df.columns[0])), read
+
+    return of

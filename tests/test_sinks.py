@@ -72,6 +72,14 @@ def test_partition_overwrite_keeps_absent_partitions(spark, workdir):
     assert got == [("a", 1), ("c", 2)]
 
 
+def test_partitions_stay_when_no_row_is_left_to_write(spark, workdir):
+    p = os.path.join(workdir, "parts")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "v string, k int").checkpoint()
+    assert write_partitions(rows, p, ["k"]) == 2
+    assert write_partitions(rows.where(F.length("v") > 1), p, ["k"]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(p).collect()) == [("a", 1), ("b", 2)]
+
+
 def test_publish_by_month_replaces_only_present_months(spark, workdir, sf0001):
     lines = read_table(spark, sf0001, "invoice_lines")
     p = os.path.join(workdir, "monthly")

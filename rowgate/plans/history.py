Search and test lines only once per run of the line history (line_history)

Symptom: Each run of line_history went through the whole lines table again for every step that tells repeated numbers from others.
Evidence: On 2.3 million lines in three runs it read 40.0 million rows; each run had four or five stages that read the whole table.
Fix: A run stores the good lines of its batches once as Parquet below the shared folder, works on these and removes the folder at its end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 1144 s, shuffle 0.99 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 9.87 -> 8.06 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5495 -> 4220 s, shuffle 7.53 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 59.54 -> 48.74 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1155 -> 955 s, shuffle 1.00 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 8.05 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -26,6 +26,7 @@ from rowgate.operators.repeats import split_repeated
 from rowgate.plans import upsert
 from rowgate.schema import FEED_NAMES
 from rowgate.session import shared_dir
+from rowgate.sources.parquet_sink import stored_once
 
 log = logging.getLogger(__name__)
 
@@ -57,19 +58,21 @@ def extend(spark: SparkSession, lines: DataFrame, batches: DataFrame, state_dir:
         return 0
     run = upsert.last_run(spark, state_dir) + 1
     good = V.split_strict(lines.join(chosen, "batch_id", "left_semi").select(*lines.columns), R.sales_row_tests()).good
-    rows = good.select(KEY, "loaded_at", F.struct("batch_id", F.struct(*FEED_NAMES).alias("feed")).alias("row"), F.lit(None).cast("int").alias("run"))
-    earlier = _arrivals(spark, state_dir)
-    # Most numbers come once, in this run or in an earlier one; only rows of the others need to meet.
-    alone, others = split_repeated(rows if earlier is None else rows.unionByName(earlier.select(*rows.columns)), F.xxhash64(KEY))
-    first = alone.where("run IS NULL").select(KEY, "loaded_at", "row", F.lit(True).alias("begins"))
-    rows = others.where("run IS NULL").drop("run")
-    if earlier is not None:
-        rows = rows.unionByName(_latest_rows(others.where("run IS NOT NULL")).join(rows.select(KEY).distinct(), KEY, "left_semi"))
-    # Of rows that arrived at the same time the greatest counts: by batch, then by the feed columns in their order.
-    counted = rows.groupBy(KEY, "loaded_at").agg(F.max("row").alias("row"))
-    before = F.lag("row.feed").over(Window.partitionBy(KEY).orderBy("loaded_at"))
-    begins = before.isNull() | ~before.eqNullSafe(F.col("row.feed"))
-    counted.withColumn("begins", begins).unionByName(first).write.mode("overwrite").parquet(os.path.join(state_dir, "arrivals", f"run={run}"))
+    # Telling repeated numbers from others takes several reads; all lines are searched and tested only once for them.
+    with stored_once(good) as good:
+        rows = good.select(KEY, "loaded_at", F.struct("batch_id", F.struct(*FEED_NAMES).alias("feed")).alias("row"), F.lit(None).cast("int").alias("run"))
+        earlier = _arrivals(spark, state_dir)
+        # Most numbers come once, in this run or in an earlier one; only rows of the others need to meet.
+        alone, others = split_repeated(rows if earlier is None else rows.unionByName(earlier.select(*rows.columns)), F.xxhash64(KEY))
+        first = alone.where("run IS NULL").select(KEY, "loaded_at", "row", F.lit(True).alias("begins"))
+        rows = others.where("run IS NULL").drop("run")
+        if earlier is not None:
+            rows = rows.unionByName(_latest_rows(others.where("run IS NOT NULL")).join(rows.select(KEY).distinct(), KEY, "left_semi"))
+        # Of rows that arrived at the same time the greatest counts: by batch, then by the feed columns in their order.
+        counted = rows.groupBy(KEY, "loaded_at").agg(F.max("row").alias("row"))
+        before = F.lag("row.feed").over(Window.partitionBy(KEY).orderBy("loaded_at"))
+        begins = before.isNull() | ~before.eqNullSafe(F.col("row.feed"))
+        counted.withColumn("begins", begins).unionByName(first).write.mode("overwrite").parquet(os.path.join(state_dir, "arrivals", f"run={run}"))
     chosen.write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"run={run}"))
     log.info("run %d added %d batches", run, n)
     return n

@@ -40,6 +40,20 @@ def test_a_stopped_run_changes_nothing_and_is_done_again(spark, workdir, sf0001)
     assert _rows(history.build(spark, lines, batches, state)) == _rows(history.build(spark, lines, batches, os.path.join(workdir, "whole")))
 
 
+def test_a_run_reads_the_lines_once(spark, workdir, sf0001, counted):
+    lines, read = counted(read_table(spark, sf0001, "invoice_lines").coalesce(1))
+    history.extend(spark, lines, read_table(spark, sf0001, "load_batches"), os.path.join(workdir, "state"), max_batches=100)
+    assert read.value == read_table(spark, sf0001, "invoice_lines").count()
+
+
+def test_copies_and_lines_without_number_change_no_history(spark, workdir, sf0001):
+    batches = read_table(spark, sf0001, "load_batches")
+    some = read_table(spark, sf0001, "invoice_lines").limit(200)
+    odd = some.union(some).union(some.limit(20).withColumn(history.KEY, F.lit(None).cast("string")))
+    plain = history.build(spark, some, batches, os.path.join(workdir, "plain"))
+    assert _rows(history.build(spark, odd, batches, os.path.join(workdir, "odd"), batches_per_run=300)) == _rows(plain) != []
+
+
 def test_restated_sales_never_change_closed_months(spark, workdir, sf0001):
     lines = read_table(spark, sf0001, "invoice_lines")
     batches = read_table(spark, sf0001, "load_batches")
